@@ -194,7 +194,11 @@ def _actors_text(c: Column) -> Column:
 
 
 def silver_events(events: DataFrame) -> DataFrame:
-    """Silver events: rows with a valid own date, text defaults filled, actors joined."""
+    """Silver events: rows with a valid own date, text defaults filled, actors joined.
+
+    ``year`` and ``month`` are those of the folder day, the month whose documents the row
+    was read from, so rebuilding a month rewrites exactly one silver partition.
+    """
     own = iso_date("event_date")
     kept = events.withColumn("_own", own).where(F.col("_own").isNotNull())
     texts = ["event_category", "event_summary", "date_confidence"]
@@ -205,7 +209,7 @@ def silver_events(events: DataFrame) -> DataFrame:
         F.coalesce(F.col("severity"), F.lit(0)).cast("tinyint").alias("severity"),
         _actors_text(F.col("actors")).alias("actors"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in tail],
-        F.year("_own").alias("year"), F.month("_own").alias("month"))
+        F.year("day").alias("year"), F.month("day").alias("month"))
 
 
 def date_drift(events: DataFrame) -> DataFrame:
