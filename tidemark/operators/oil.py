@@ -75,31 +75,3 @@ def landing_revisions(typed: DataFrame) -> DataFrame:
         F.max_by("price", F.struct(F.col("ingest_date"), -F.col("price"))).alias("last_price"))
     return agg.where(F.col("values") >= 2)
 
-
-# What oil_records_typed returns, stated in SQL over the landed ``oil_records`` table.
-OIL_RECORDS_TYPED_SQL = """
-SELECT
-  CASE WHEN regexp_full_match(ingest_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(ingest_date AS DATE) END AS ingest_date,
-  CASE WHEN regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(period AS DATE) END AS period,
-  product,
-  CASE product WHEN 'EPCBRENT' THEN 'Brent' WHEN 'EPCWTI' THEN 'WTI' END AS oil_type,
-  CAST(round_even(TRY_CAST(trim(value) AS DECIMAL(38,12)), 6) AS DECIMAL(18,6)) AS price
-FROM oil_records
-"""
-
-# What oil_fact returns: newest landing per (period, oil type), smallest price on a tie.
-OIL_FACT_SQL = """
-WITH typed AS (
-  SELECT TRY_CAST(ingest_date AS DATE) AS ingest_date, TRY_CAST(period AS DATE) AS period,
-         CASE product WHEN 'EPCBRENT' THEN 'Brent' WHEN 'EPCWTI' THEN 'WTI' END AS oil_type,
-         CAST(round_even(TRY_CAST(trim(value) AS DECIMAL(38,12)), 6) AS DECIMAL(18,6)) AS price
-  FROM oil_records
-  WHERE regexp_full_match(period, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY period, oil_type ORDER BY ingest_date DESC, price ASC) AS rn
-  FROM typed
-  WHERE oil_type IS NOT NULL AND price IS NOT NULL AND period >= DATE '2025-01-01'
-)
-SELECT CAST(strftime(period, '%Y%m%d') AS INTEGER) AS date_sk, oil_type, period AS trade_date, price
-FROM ranked WHERE rn = 1
-"""

@@ -1,12 +1,37 @@
-"""SQL statements of what some queries return, over the landed tables registered as views.
+"""SQL statements of what the queries return, over the landed tables registered as views.
 
-They are written in a portable SQL dialect (checked with DuckDB) and serve as independent
-statements of the queries' results in the tests.
+They are written in DuckDB's SQL dialect from the query definitions, independently of the
+DataFrame code; the tests compare both results row by row.
 """
 
-from tidemark.operators.oil import OIL_FACT_SQL, OIL_RECORDS_TYPED_SQL
+from tidemark.plans import events_sql, prices_sql
+from tidemark.plans.oil_sql import OIL_FACT_SQL, OIL_RECORDS_TYPED_SQL
 
 ORACLE_SQL = {
+    "price_snapshot_bars": prices_sql.PRICE_SNAPSHOT_BARS_SQL,
+    "price_log_returns": prices_sql.PRICE_LOG_RETURNS_SQL,
+    "price_latest_snapshot": prices_sql.PRICE_LATEST_SNAPSHOT_SQL,
+    "price_silver_build": prices_sql.PRICE_SILVER_BUILD_SQL,
+    "price_gold_build": prices_sql.PRICE_GOLD_BUILD_SQL,
+    "price_refresh": prices_sql.PRICE_GOLD_BUILD_SQL,
+    "unknown_ticker_rejects": prices_sql.UNKNOWN_TICKER_REJECTS_SQL,
+    "snapshot_replacements": prices_sql.SNAPSHOT_REPLACEMENTS_SQL,
+    "price_revision_audit": prices_sql.PRICE_REVISION_AUDIT_SQL,
+    "resolve_date_keys": prices_sql.RESOLVE_DATE_KEYS_SQL,
     "oil_records_typed": OIL_RECORDS_TYPED_SQL,
     "oil_fact": OIL_FACT_SQL,
+    "event_days_read": events_sql.EVENT_DAYS_READ_SQL,
+    "event_significant": events_sql.EVENT_SIGNIFICANT_SQL,
+    "event_keyword_flags": events_sql.EVENT_KEYWORD_FLAGS_SQL,
+    "event_daily_stats": events_sql.EVENT_DAILY_STATS_SQL,
+    "event_category_pivot": events_sql.EVENT_CATEGORY_PIVOT_SQL,
+    "event_top_event": events_sql.EVENT_TOP_EVENT_SQL,
+    "conflict_daily": events_sql.CONFLICT_DAILY_SQL,
+    "fill_quiet_days": events_sql.FILL_QUIET_DAYS_SQL,
+    "event_silver": events_sql.EVENT_SILVER_SQL,
+    "event_date_drift": events_sql.EVENT_DATE_DRIFT_SQL,
+    "layer_report": events_sql.LAYER_REPORT_SQL,
+    "run_window": events_sql.RUN_WINDOW_SQL,
+    "period_spine": events_sql.PERIOD_SPINE_SQL,
+    "week_windows": events_sql.WEEK_WINDOWS_SQL,
 }
