@@ -4,8 +4,7 @@ They are written in DuckDB's SQL dialect from the query definitions, independent
 DataFrame code; the tests compare both results row by row.
 """
 
-from tidemark.plans import events_sql, prices_sql
-from tidemark.plans.oil_sql import OIL_FACT_SQL, OIL_RECORDS_TYPED_SQL
+from tidemark.plans import calendar_sql, events_sql, marts_sql, oil_sql, prices_sql
 
 ORACLE_SQL = {
     "price_snapshot_bars": prices_sql.PRICE_SNAPSHOT_BARS_SQL,
@@ -18,8 +17,32 @@ ORACLE_SQL = {
     "snapshot_replacements": prices_sql.SNAPSHOT_REPLACEMENTS_SQL,
     "price_revision_audit": prices_sql.PRICE_REVISION_AUDIT_SQL,
     "resolve_date_keys": prices_sql.RESOLVE_DATE_KEYS_SQL,
-    "oil_records_typed": OIL_RECORDS_TYPED_SQL,
-    "oil_fact": OIL_FACT_SQL,
+    "oil_records_typed": oil_sql.OIL_RECORDS_TYPED_SQL,
+    "oil_fact": oil_sql.OIL_FACT_SQL,
+    "oil_latest_brent": oil_sql.OIL_LATEST_BRENT_SQL,
+    "oil_direct_load": oil_sql.OIL_DIRECT_LOAD_SQL,
+    "oil_landing_revisions": oil_sql.OIL_LANDING_REVISIONS_SQL,
+    "oil_pct_change_window": oil_sql.OIL_PCT_CHANGE_WINDOW_SQL,
+    "oil_refresh": oil_sql.OIL_FACT_SQL,
+    "trading_calendar": calendar_sql.TRADING_CALENDAR_SQL,
+    "date_dimension": calendar_sql.DATE_DIMENSION_SQL,
+    "date_dimension_seed": calendar_sql.DATE_DIMENSION_SQL,
+    "ticker_dimension": calendar_sql.TICKER_DIMENSION_SQL,
+    "conform_schema": calendar_sql.CONFORM_SCHEMA_SQL,
+    "ticker_dimension_export": calendar_sql.TICKER_DIMENSION_SQL,
+    "check_counts": calendar_sql.CHECK_COUNTS_SQL,
+    "price_star": marts_sql.PRICE_STAR_SQL,
+    "stock_return_window": marts_sql.STOCK_RETURN_WINDOW_SQL,
+    "return_stats": marts_sql.RETURN_STATS_SQL,
+    "attach_oil": marts_sql.ATTACH_OIL_SQL,
+    "attach_event_signals": marts_sql.ATTACH_EVENT_SIGNALS_SQL,
+    "event_day_prices": marts_sql.EVENT_DAY_PRICES_SQL,
+    "mart_daily_signals": marts_sql.MART_DAILY_SIGNALS_SQL,
+    "mart_event_study": marts_sql.MART_EVENT_STUDY_SQL,
+    "mart_category_impact": marts_sql.MART_CATEGORY_IMPACT_SQL,
+    "sector_category_impact": marts_sql.SECTOR_CATEGORY_IMPACT_SQL,
+    "check_references": marts_sql.CHECK_REFERENCES_SQL,
+    "missing_partitions": marts_sql.MISSING_PARTITIONS_SQL,
     "event_days_read": events_sql.EVENT_DAYS_READ_SQL,
     "event_significant": events_sql.EVENT_SIGNIFICANT_SQL,
     "event_keyword_flags": events_sql.EVENT_KEYWORD_FLAGS_SQL,
