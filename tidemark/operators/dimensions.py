@@ -54,8 +54,8 @@ def scd2_apply(dim: DataFrame, changes: DataFrame) -> DataFrame:
     bench = F.coalesce(F.last("is_benchmark", ignorenulls=True).over(back),
                        F.first("is_benchmark", ignorenulls=True).over(ahead), F.lit(False))
     kept = kept.withColumn("is_benchmark", bench).withColumn("valid_to", F.lead("valid_from").over(w2))
-    # New keys: above the greatest existing key, offset by the (unique) change id.
-    top = dim.agg(F.max("ticker_sk").alias("_top")).withColumn("_one", F.lit(1))
-    kept = kept.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one", "inner")
-    kept = kept.withColumn("ticker_sk", F.coalesce(F.col("ticker_sk"), F.col("_top") + F.col("change_id")))
+    # New keys: above the greatest existing key, offset by the (unique) change id.  The
+    # greatest key is one scalar, read with a single aggregation.
+    top = dim.agg(F.max("ticker_sk")).first()[0] or 0
+    kept = kept.withColumn("ticker_sk", F.coalesce(F.col("ticker_sk"), F.lit(int(top)) + F.col("change_id")))
     return kept.select(*COLUMNS).unionByName(untouched.select(*COLUMNS))

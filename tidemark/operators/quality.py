@@ -83,13 +83,22 @@ def check_references(fact: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame
     return no_ticker.unionByName(no_date).select("price_sk", "missing", "ticker_sk", "date_sk")
 
 
-def count_checks(observed: DataFrame, bounds: dict) -> DataFrame:
-    """``observed`` has one row with one column per check; ``bounds`` maps check to ``(lower, upper)``."""
-    names = list(bounds)
-    stack = ", ".join(f"'{n}', cast(`{n}` as bigint), cast({bounds[n][0]} as bigint), cast({bounds[n][1]} as bigint)"
-                      for n in names)
-    rows = observed.selectExpr(f"stack({len(names)}, {stack}) as (check_name, observed, lower, upper)")
-    return rows.withColumn("passed", F.col("observed").between(F.col("lower"), F.col("upper")))
+def observed(df: DataFrame, name: str, expr) -> DataFrame:
+    """One check row ``(check_name, observed)`` from one aggregate expression over ``df``."""
+    return df.agg(expr.cast("bigint").alias("observed")).select(F.lit(name).alias("check_name"), "observed")
+
+
+def count_checks(observations: list[DataFrame], bounds: dict) -> DataFrame:
+    """Compare each observed count (rows from :func:`observed`) with its inclusive bounds."""
+    rows = observations[0]
+    for o in observations[1:]:
+        rows = rows.unionByName(o)
+    pairs = []
+    for name, (lo, hi) in bounds.items():
+        pairs += [F.lit(name), F.array(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"))]
+    b = F.create_map(*pairs)[F.col("check_name")]
+    return rows.select("check_name", "observed", b[0].alias("lower"), b[1].alias("upper")) \
+        .withColumn("passed", F.col("observed").between(F.col("lower"), F.col("upper")))
 
 
 def gate(checks: DataFrame) -> list:

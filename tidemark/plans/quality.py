@@ -35,12 +35,11 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
 def check_counts(spark: SparkSession, root: str, trading=(1500, 1525), calendar_days=(2191, 2191),
                  benchmarks=(3, 3)) -> DataFrame:
     """Count gates: trading days, calendar days and current benchmark instruments."""
-    dd = inputs.date_dim(spark, root).agg(F.count_if("is_us_trading_day").alias("trading_days"),
-                                          F.count("*").alias("calendar_days"))
-    bench = inputs.lake(spark, root).instruments.agg(
-        F.count_if(F.coalesce(F.col("is_benchmark"), F.lit(False)) & F.col("valid_to").isNull())
-        .alias("current_benchmarks"))
-    # Two one-row aggregates side by side, joined on a constant key.
-    observed = dd.withColumn("_k", F.lit(1)).join(F.broadcast(bench.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    return quality.count_checks(observed, {"trading_days": trading, "calendar_days": calendar_days,
-                                           "current_benchmarks": benchmarks})
+    dd = inputs.date_dim(spark, root)
+    inst = inputs.lake(spark, root).instruments
+    current_bench = F.coalesce(F.col("is_benchmark"), F.lit(False)) & F.col("valid_to").isNull()
+    return quality.count_checks(
+        [quality.observed(dd, "trading_days", F.count_if("is_us_trading_day")),
+         quality.observed(dd, "calendar_days", F.count("*")),
+         quality.observed(inst, "current_benchmarks", F.count_if(current_bench))],
+        {"trading_days": trading, "calendar_days": calendar_days, "current_benchmarks": benchmarks})

@@ -32,10 +32,10 @@ def date_dimension_seed_job(spark: SparkSession, rules: DataFrame, path: str, st
     """
     dim = calendar.date_dimension(spark, rules, start, end).cache()
     try:
-        observed = dim.agg(F.count_if("is_us_trading_day").alias("trading_days"),
-                           F.count_if(F.col("date_sk").isNull() | F.col("full_date").isNull()).alias("null_keys"))
-        checks = quality.count_checks(observed, {"trading_days": (min_trading, max_trading),
-                                                 "null_keys": (0, 0)})
+        checks = quality.count_checks(
+            [quality.observed(dim, "trading_days", F.count_if("is_us_trading_day")),
+             quality.observed(dim, "null_keys", F.count_if(F.col("date_sk").isNull() | F.col("full_date").isNull()))],
+            {"trading_days": (min_trading, max_trading), "null_keys": (0, 0)})
         quality.gate(checks)
         if len(dim.columns) != 14:
             raise quality.SchemaMismatchError(f"date dimension has {len(dim.columns)} columns, expected 14")
@@ -60,8 +60,8 @@ def ticker_dimension_export_job(spark: SparkSession, dim: DataFrame, path: str,
                                 expected_current: int | None = None) -> DataFrame:
     """Export the ticker dimension as one Parquet file ordered by key, gated on current rows."""
     if expected_current is not None:
-        observed = dim.agg(F.count_if(F.col("valid_to").isNull()).alias("current_rows"))
-        quality.gate(quality.count_checks(observed, {"current_rows": (expected_current, expected_current)}))
+        current = quality.observed(dim, "current_rows", F.count_if(F.col("valid_to").isNull()))
+        quality.gate(quality.count_checks([current], {"current_rows": (expected_current, expected_current)}))
     write_single_file(quality.conform(dim, schemas.TICKER_DIMENSION), path, ["ticker_sk"])
     return spark.read.schema(schemas.TICKER_DIMENSION).parquet(path)
 
