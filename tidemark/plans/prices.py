@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators import calendar, prices
 from tidemark.plans import inputs
-from tidemark.plans.price_jobs import (GOLD_TABLE, LakePaths, apply_to_gold, apply_to_silver, price_refresh_job,
-                                       silver_view, symbol_report)
+from tidemark.plans.price_jobs import (GOLD_TABLE, SILVER_TABLE, LakePaths, apply_to_gold, apply_to_silver,
+                                       price_refresh_job, release, silver_view, symbol_report)
 from tidemark.session import workspace
 from tidemark.sources.tables import read_table, select_partitions
 
@@ -31,15 +31,24 @@ def price_silver_build(spark: SparkSession, root: str, lake_root: str | None = N
     """Apply every landed snapshot to the silver table and return the silver rows written."""
     lk = inputs.lake(spark, root)
     paths = LakePaths(lake_root or workspace(spark, "price-lake"))
-    return silver_view(apply_to_silver(spark, lk.price_snapshots, paths))
+    held: list = []
+    try:
+        apply_to_silver(spark, lk.price_snapshots, paths, held=held)
+    finally:
+        release(held)
+    return silver_view(read_table(spark, paths.silver, SILVER_TABLE))
 
 
 def price_gold_build(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Build silver, then key it and merge it into the gold table; returns gold."""
     lk = inputs.lake(spark, root)
     paths = LakePaths(lake_root or workspace(spark, "price-lake"))
-    silver_rows = apply_to_silver(spark, lk.price_snapshots, paths)
-    apply_to_gold(spark, silver_rows, lk.instruments, paths)
+    held: list = []
+    try:
+        silver_rows = apply_to_silver(spark, lk.price_snapshots, paths, held=held)
+        apply_to_gold(spark, silver_rows, lk.instruments, paths, held=held)
+    finally:
+        release(held)
     return read_table(spark, paths.gold, GOLD_TABLE).select(*prices.GOLD_COLUMNS)
 
 
@@ -134,8 +143,12 @@ def read_gold_days(spark: SparkSession, root: str, dates=None, date=None, start=
     lk = inputs.lake(spark, root)
     paths = LakePaths(lake_root or workspace(spark, "price-lake"))
     if read_table(spark, paths.gold) is None:
-        silver_rows = apply_to_silver(spark, lk.price_snapshots, paths)
-        apply_to_gold(spark, silver_rows, lk.instruments, paths)
+        held: list = []
+        try:
+            silver_rows = apply_to_silver(spark, lk.price_snapshots, paths, held=held)
+            apply_to_gold(spark, silver_rows, lk.instruments, paths, held=held)
+        finally:
+            release(held)
     gold = read_table(spark, paths.gold, GOLD_TABLE)
     picked = select_partitions(gold, "trade_date", dates=dates, date=date, start=start, end=end)
     return picked.select("price_sk", "ticker_sk", "trade_date", "close", "adj_close", "log_return")
