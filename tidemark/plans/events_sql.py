@@ -156,3 +156,7 @@ WITH r AS (SELECT topic, min(window_start) AS lo, max(window_end) AS hi FROM mod
 SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY d) - 1 AS INTEGER) AS chunk_no,
        CAST(d AS DATE) AS chunk_start, least(CAST(d AS DATE) + 6, hi) AS chunk_end
 FROM r, generate_series(r.lo, r.hi, INTERVAL 7 DAY) g(d)"""
+
+EVENT_TRANSFORM_SQL = f"""WITH {conflict_daily_cte()}
+SELECT event_date, event_count, max_severity, avg_severity, has_conflict, top_event_category, hormuz_flag
+FROM conflict"""

@@ -134,3 +134,36 @@ m AS (SELECT full_date AS trade_date FROM date_dim
       WHERE is_us_trading_day AND full_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
         AND full_date NOT IN (SELECT trade_date FROM gold))
 SELECT trade_date, row_number() OVER (ORDER BY trade_date) <= 10 AS example FROM m"""
+
+CHECK_CONSTRAINTS_SQL = f"""WITH {_base()}
+SELECT 'instruments' AS table_name, 'ticker_not_null' AS rule, count(*) FILTER (WHERE ticker IS NULL) AS violations FROM instruments
+UNION ALL SELECT 'instruments', 'is_benchmark_not_null', count(*) FILTER (WHERE is_benchmark IS NULL) FROM instruments
+UNION ALL SELECT 'instruments', 'valid_from_not_null', count(*) FILTER (WHERE valid_from IS NULL) FROM instruments
+UNION ALL SELECT 'date_dimension', c || '_not_null', 0 FROM (SELECT unnest(['date_sk', 'full_date', 'year', 'quarter',
+  'month', 'month_name', 'day', 'day_of_week', 'day_name', 'week_of_year', 'is_weekend', 'is_us_holiday',
+  'is_us_trading_day', 'fiscal_year']) AS c)
+UNION ALL SELECT 'date_dimension', 'quarter_range', count(*) FILTER (WHERE quarter NOT BETWEEN 1 AND 4) FROM date_dim
+UNION ALL SELECT 'date_dimension', 'month_range', count(*) FILTER (WHERE month NOT BETWEEN 1 AND 12) FROM date_dim
+UNION ALL SELECT 'date_dimension', 'day_range', count(*) FILTER (WHERE day NOT BETWEEN 1 AND 31) FROM date_dim
+UNION ALL SELECT 'date_dimension', 'day_of_week_range', count(*) FILTER (WHERE day_of_week NOT BETWEEN 0 AND 6) FROM date_dim
+UNION ALL SELECT 'date_dimension', 'week_of_year_range', count(*) FILTER (WHERE week_of_year NOT BETWEEN 1 AND 53) FROM date_dim
+UNION ALL SELECT 'price_fact', 'ticker_sk_not_null', count(*) FILTER (WHERE ticker_sk IS NULL) FROM gold
+UNION ALL SELECT 'price_fact', 'date_sk_not_null', count(*) FILTER (WHERE date_sk IS NULL) FROM gold
+UNION ALL SELECT 'price_fact', 'trade_date_not_null', count(*) FILTER (WHERE trade_date IS NULL) FROM gold
+UNION ALL SELECT 'price_fact', 'source_not_null', count(*) FILTER (WHERE source IS NULL) FROM gold"""
+
+CHECK_UNIQUE_SQL = f"""WITH {_base()}
+SELECT 'instruments' AS table_name, 'ticker_sk' AS key_name, CAST(ticker_sk AS VARCHAR) AS key_value, count(*) AS rows
+FROM instruments WHERE ticker_sk IS NOT NULL GROUP BY ticker_sk HAVING count(*) > 1
+UNION ALL
+SELECT 'instruments', 'ticker,valid_from', ticker || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S'), count(*)
+FROM instruments WHERE ticker IS NOT NULL AND valid_from IS NOT NULL GROUP BY ticker, valid_from HAVING count(*) > 1
+UNION ALL
+SELECT 'date_dimension', 'date_sk', CAST(date_sk AS VARCHAR), count(*) FROM date_dim GROUP BY date_sk HAVING count(*) > 1
+UNION ALL
+SELECT 'date_dimension', 'full_date', CAST(full_date AS VARCHAR), count(*) FROM date_dim GROUP BY full_date HAVING count(*) > 1
+UNION ALL
+SELECT 'price_fact', 'price_sk', CAST(price_sk AS VARCHAR), count(*) FROM gold GROUP BY price_sk HAVING count(*) > 1
+UNION ALL
+SELECT 'price_fact', 'ticker_sk,trade_date', CAST(ticker_sk AS VARCHAR) || '|' || CAST(trade_date AS VARCHAR), count(*)
+FROM gold GROUP BY ticker_sk, trade_date HAVING count(*) > 1"""

@@ -43,6 +43,12 @@ ORACLE_SQL = {
     "sector_category_impact": marts_sql.SECTOR_CATEGORY_IMPACT_SQL,
     "check_references": marts_sql.CHECK_REFERENCES_SQL,
     "missing_partitions": marts_sql.MISSING_PARTITIONS_SQL,
+    "check_constraints": marts_sql.CHECK_CONSTRAINTS_SQL,
+    "check_unique": marts_sql.CHECK_UNIQUE_SQL,
+    "price_snapshot_report": prices_sql.PRICE_SNAPSHOT_REPORT_SQL,
+    "read_gold_days": prices_sql.READ_GOLD_DAYS_SQL,
+    "price_calendar_gaps": prices_sql.PRICE_CALENDAR_GAPS_SQL,
+    "event_transform": events_sql.EVENT_TRANSFORM_SQL,
     "event_days_read": events_sql.EVENT_DAYS_READ_SQL,
     "event_significant": events_sql.EVENT_SIGNIFICANT_SQL,
     "event_keyword_flags": events_sql.EVENT_KEYWORD_FLAGS_SQL,

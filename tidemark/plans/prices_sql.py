@@ -137,3 +137,40 @@ SELECT DISTINCT trade_date,
             THEN CAST(strftime(trade_date, '%Y%m%d') AS INTEGER) END AS date_sk,
        trade_date BETWEEN DATE '2025-01-01' AND DATE '2030-12-31' AS matched
 FROM bars WHERE trade_date IS NOT NULL"""
+
+PRICE_SNAPSHOT_REPORT_SQL = f"""WITH {GOLD_CTE},
+snaps AS (
+  SELECT symbol, count(*) AS snapshots, sum(len(rows)) AS bars,
+         arg_max(TRY_CAST(ingest_date AS DATE), (TRY_CAST(ingest_date AS DATE), landed_at, snapshot_id)) AS chosen_ingest_date,
+         arg_max(len(rows), (TRY_CAST(ingest_date AS DATE), landed_at, snapshot_id)) AS chosen_rows
+  FROM price_snapshots GROUP BY symbol
+),
+sil AS (SELECT symbol, count(*) AS silver_rows, count(DISTINCT (year, month)) AS partitions FROM silver GROUP BY symbol),
+gld AS (SELECT t.ticker AS symbol, count(*) AS gold_rows FROM gold g JOIN current_ticker t ON t.ticker_sk = g.ticker_sk
+        GROUP BY t.ticker)
+SELECT s.symbol, s.snapshots, CAST(s.bars AS BIGINT) AS bars, s.chosen_ingest_date, CAST(s.chosen_rows AS BIGINT) AS chosen_rows,
+       coalesce(sil.silver_rows, 0) AS silver_rows, coalesce(sil.partitions, 0) AS partitions,
+       coalesce(gld.gold_rows, 0) AS gold_rows,
+       CASE WHEN s.chosen_rows = 0 THEN 'no_rows'
+            WHEN s.symbol NOT IN (SELECT ticker FROM current_ticker) THEN 'unknown_ticker' ELSE 'ok' END AS status
+FROM snaps s LEFT JOIN sil ON sil.symbol = s.symbol LEFT JOIN gld ON gld.symbol = s.symbol"""
+
+READ_GOLD_DAYS_SQL = f"""WITH {GOLD_CTE}
+SELECT price_sk, ticker_sk, trade_date, close, adj_close, log_return FROM gold
+WHERE trade_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'"""
+
+
+def price_calendar_gaps_sql() -> str:
+    from tidemark.plans.calendar_sql import calendar_cte
+    return f"""WITH {calendar_cte('2024-12-01', '2026-12-31')}, {SILVER_CTE},
+span AS (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n FROM silver GROUP BY symbol)
+SELECT s.symbol, s.first_date, s.last_date,
+       (SELECT count(*) FROM trading_calendar c WHERE c.is_us_trading_day AND c.full_date BETWEEN s.first_date AND s.last_date)
+       - (SELECT count(*) FROM silver x JOIN trading_calendar c ON c.full_date = x.trade_date
+          WHERE x.symbol = s.symbol AND c.is_us_trading_day) AS missing_days,
+       (SELECT count(*) FROM silver x LEFT JOIN trading_calendar c ON c.full_date = x.trade_date
+          WHERE x.symbol = s.symbol AND NOT coalesce(c.is_us_trading_day, false)) AS closed_day_rows
+FROM span s"""
+
+
+PRICE_CALENDAR_GAPS_SQL = price_calendar_gaps_sql()
