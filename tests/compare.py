@@ -27,6 +27,8 @@ def duck(root: str):
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, bool):
         return v
     if isinstance(v, decimal.Decimal):
