@@ -65,3 +65,51 @@ def test_ticker_dimension_fills_benchmark_default(spark):
     row = dim_row(1, "A ", "Ånge  ", bench=None, sector=None)
     out = dimensions.ticker_dimension(spark.createDataFrame([row], schemas.INSTRUMENTS)).first()
     assert out.is_benchmark is False and out.ticker == "A " and out.company_name == "Ånge  " and out.sector is None
+
+
+def _scd2_python(dim_rows, change_rows):
+    """Type-2 history by the rules, written as a plain loop over each ticker's versions."""
+    attrs = ["company_name", "sector", "subsector", "country", "exchange"]
+    current = {r["ticker"] for r in dim_rows if r["valid_to"] is None}
+    seen, changes = set(), []
+    for c in change_rows:
+        if c["change_id"] not in seen and c["ticker"] in current:
+            seen.add(c["change_id"])
+            changes.append(c)
+    top = max(r["ticker_sk"] for r in dim_rows)
+    out = [dict(r) for r in dim_rows if r["ticker"] not in current]
+    for t in current:
+        versions = [dict(r, _cid=None, _dim=True) for r in dim_rows if r["ticker"] == t]
+        versions += [dict({a: c[a] for a in attrs}, ticker=t, valid_from=c["changed_at"], _cid=c["change_id"],
+                          _dim=False) for c in changes if c["ticker"] == t]
+        versions.sort(key=lambda v: (v["valid_from"] is not None, v["valid_from"] or dt.datetime.min,
+                                     v["_cid"] is not None, v["_cid"] or 0))
+        kept = []
+        for v in versions:
+            if not v["_dim"] and kept and all(v[a] == kept[-1][a] for a in attrs):
+                continue
+            if not v["_dim"]:
+                v["ticker_sk"] = top + v["_cid"]
+                v["is_benchmark"] = kept[-1]["is_benchmark"] if kept else next(
+                    (x["is_benchmark"] for x in versions if x["_dim"]), False)
+            kept.append(v)
+        for i, v in enumerate(kept):
+            v["valid_to"] = kept[i + 1]["valid_from"] if i + 1 < len(kept) else None
+            out.append({k: v[k] for k in schemas.TICKER_DIMENSION.fieldNames()})
+    return out
+
+
+def test_scd2_matches_python_on_landed_tables(spark, data_dir):
+    import os
+
+    from tidemark.plans import inputs
+    from tidemark.sources.lake import read_landed
+    for name in ["sf0.01", "sf0.1"]:
+        root = os.path.join(data_dir, name)
+        dim = inputs.ticker_dim(spark, root)
+        feed = read_landed(spark, root, "instrument_changes")
+        expected = _scd2_python([r.asDict() for r in dim.collect()], [r.asDict() for r in feed.collect()])
+        got = [r.asDict() for r in dimensions.scd2_apply(dim, feed).collect()]
+        def key(r):
+            return (r["ticker"], str(r["valid_from"]), r["ticker_sk"])
+        assert sorted(got, key=key) == sorted(expected, key=key), name

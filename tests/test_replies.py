@@ -86,3 +86,51 @@ def test_clean_rules_on_made_up_text():
     assert M.parse(M.clean("  \n [] \n")) == []
     assert M.parse(M.clean("No events found.")) is None
     assert M.parse(M.clean('[{"s": "it\u2019s \u201cx\u201d"}]')) == [{"s": 'it\'s "x"'}]
+
+
+def _documents(replies):
+    """Event-day documents the ingest should land, per the Python reading of the rules."""
+    docs = []
+    for (topic, ws, we), (used, _, _) in M.chosen(replies).items():
+        if used is None:
+            continue
+        valid = sorted((m for m in M.members(used) if M.validate(m)[0] is None), key=lambda m: m["event_pos"])
+        day = ws
+        while day <= we:
+            items = []
+            for m in valid:
+                if M.own_date(m["event_date"]) != day:
+                    continue
+                items.append({"event_date": m["event_date"], "event_category": m["event_category"],
+                              "event_summary": m["event_summary"], "severity": M.validate(m)[1],
+                              "date_confidence": m["date_confidence"], "actors": m["actors"],
+                              "location": m["location"], "description": m["description"],
+                              "source_hint": m["source_hint"], "url_hash": M.url_hash(m),
+                              "ingest_period": f"{ws.isoformat()}/{we.isoformat()}"})
+            docs.append({"doc_id": used["reply_id"], "topic": topic, "event_date": day.isoformat(),
+                         "landed_at": dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc),
+                         "event_count": len(items), "events": items})
+            day += dt.timedelta(days=1)
+    return docs
+
+
+def test_event_refresh_matches_python_documents_and_sql(spark, root, tmp_path):
+    import duckdb
+
+    from tests.compare import diff
+    from tidemark.plans import calendar_sql, events_sql
+    from tidemark.schemas import EVENT_DAYS
+
+    docs = _documents(_replies(root))
+    path = str(tmp_path / "event_days.parquet")
+    spark.createDataFrame(docs, EVENT_DAYS).coalesce(1).write.parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW event_days AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE VIEW holiday_rules AS SELECT * FROM read_parquet('{os.path.join(root, 'holiday_rules.parquet')}')")
+    sql = f"""WITH {calendar_sql.calendar_cte()}, {events_sql.conflict_daily_cte()}
+    SELECT c.event_date, d.date_sk, c.event_count, c.max_severity, c.avg_severity, c.has_conflict,
+           c.top_event_summary, c.top_event_category, c.category_sk, c.severity_sk, c.hormuz_flag
+    FROM conflict c JOIN date_dim d ON d.full_date = c.event_date"""
+    d = diff(plans.event_refresh(spark, root, lake_root=str(tmp_path / "lake")), con, sql)
+    assert d == "", d
