@@ -20,6 +20,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         raise
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the cluster's parallelism.
+
+    Partitioned layouts (a file per day or per symbol-month) are bound by per-file cost,
+    not bytes, so the pre-write shuffle keeps an explicit task count instead of letting
+    adaptive execution coalesce it into a few tasks that would write every file serially.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=()) -> None:
     """Rewrite exactly the partitions present in ``df`` (dynamic overwrite); others are untouched.
 
@@ -27,7 +38,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=()) ->
     as one file, sorted within the file.
     """
     partition_cols = list(partition_cols)
-    (df.repartition(*partition_cols)
+    (df.repartition(write_tasks(df.sparkSession), *partition_cols)
        .sortWithinPartitions(*partition_cols, *sort_cols)
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
@@ -42,8 +53,8 @@ def write_single_file(df: DataFrame, path: str, order_cols=()) -> None:
 def write_documents(df: DataFrame, path: str, partition_cols) -> None:
     """Land JSON documents, one file per partition key (dynamic overwrite replaces a key)."""
     partition_cols = list(partition_cols)
-    (df.repartition(*partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).json(path))
+    (df.repartition(write_tasks(df.sparkSession), *partition_cols).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).json(path))
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
