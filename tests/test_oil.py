@@ -41,3 +41,13 @@ def test_latest_brent_is_top_k_by_period(spark):
     rows = [rec("2025-06-20", f"2025-06-{d:02d}", str(60 + d)) for d in range(1, 16)]
     got = [r.period.day for r in oil.latest_brent(typed(spark, rows), n=3).collect()]
     assert got == [15, 14, 13]
+
+
+def test_provider_responses_unwrap_to_records(spark):
+    # Made-up provider responses for the test: quoted and bare numbers, an empty data list.
+    raw = spark.createDataFrame([
+        ("2025-06-10", '{"response": {"data": [{"period": "2025-06-09", "value": 70.5},'
+                       ' {"period": "2025-06-06", "product": "EPCWTI", "value": "66.1"}]}}'),
+        ("2025-06-11", '{"response": {"data": []}}')], "ingest_date string, response string")
+    got = sorted(tuple(r) for r in oil.parse_oil_responses(raw, product="EPCBRENT").collect())
+    assert got == [("2025-06-10", "2025-06-06", "EPCWTI", "66.1"), ("2025-06-10", "2025-06-09", "EPCBRENT", "70.5")]

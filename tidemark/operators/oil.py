@@ -75,3 +75,18 @@ def landing_revisions(typed: DataFrame) -> DataFrame:
         F.max_by("price", F.struct(F.col("ingest_date"), -F.col("price"))).alias("last_price"))
     return agg.where(F.col("values") >= 2)
 
+
+
+def parse_oil_responses(responses: DataFrame, response_col: str = "response", product=None) -> DataFrame:
+    """Unwrap raw provider responses (JSON text with ``response.data``) into one row per record.
+
+    ``value`` is kept as text, whether the provider quoted the number or not; ``product``
+    fills records that do not carry their own product code.
+    """
+    schema = "struct<response:struct<data:array<struct<period:string,product:string,value:string>>>>"
+    parsed = responses.select("*", F.from_json(F.col(response_col), schema).alias("_r"))
+    rec = parsed.select(*[c for c in responses.columns if c != response_col],
+                        F.inline_outer("_r.response.data"))
+    if product is not None:
+        rec = rec.withColumn("product", F.coalesce(F.col("product"), F.lit(product)))
+    return rec.where(F.col("period").isNotNull())

@@ -229,3 +229,19 @@ def snapshot_replacements(snapshots: DataFrame) -> DataFrame:
         F.col("kept_group.size").cast("bigint").alias("kept_rows"),
         (F.col("landings") - 1).cast("bigint").alias("replaced"),
         (F.col("landings") - F.col("kept_group.n")).cast("bigint").alias("differing"))
+
+
+def combine_symbols(frames) -> DataFrame:
+    """Union per-symbol frames by column name (one scan over all symbols needs none of this)."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def routine_snapshots(snapshots: DataFrame, as_of, lookback_days: int = 7) -> DataFrame:
+    """Snapshots a routine daily run processes: landed from ``as_of - lookback_days`` to ``as_of``."""
+    d = F.try_to_date("ingest_date", "yyyy-MM-dd")
+    a = F.lit(str(as_of)).cast("date")
+    return snapshots.where(d.between(F.date_sub(a, lookback_days), a))
