@@ -91,3 +91,24 @@ def test_keyword_flag_is_case_insensitive_and_any_strait(spark):
 
 def test_reversed_range_gives_no_days(spark):
     assert events.conflict_daily(spark, landed(spark, WORKED), "2025-06-18", "2025-06-12").count() == 0
+
+
+def test_load_reports_true_counts_and_upserts_by_day(spark, tmp_path, data_dir):
+    import os
+
+    from tidemark.operators import calendar
+    from tidemark.plans import event_jobs
+    from tidemark.sources.lake import read_landed
+    dim = calendar.date_dimension(spark, read_landed(spark, os.path.join(data_dir, "sf0.001"), "holiday_rules"),
+                                  "2025-06-01", "2025-06-30")
+    ev_all = landed(spark, WORKED)
+    first = events.conflict_daily(spark, ev_all, "2025-06-10", "2025-06-20")
+    report = {}
+    event_jobs.load_job(spark, first, dim, str(tmp_path), report=report)
+    assert report == {"offered_days": 11, "rejected_days": 0, "loaded_days": 11, "unchanged_days": 0}
+    # A second load reaching past the date dimension: those days are rejects, not loaded.
+    second = events.conflict_daily(spark, ev_all, "2025-06-15", "2025-07-02")
+    report = {}
+    fact = event_jobs.load_job(spark, second, dim, str(tmp_path), report=report)
+    assert report["rejected_days"] == 2 and report["loaded_days"] == 16 and report["unchanged_days"] == 6
+    assert fact.count() == 21 and fact.where("top_event_summary IS NULL").count() == 0
