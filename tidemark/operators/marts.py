@@ -32,10 +32,19 @@ def oil_by_date(oil: DataFrame) -> DataFrame:
         F.max(F.when(F.col("oil_type") == "WTI", F.col("price"))).alias("wti_price"))
 
 
-def attach_oil(rows: DataFrame, oil: DataFrame, date_sk: str = "date_sk") -> DataFrame:
-    """Same-day Brent and WTI prices; gaps stay NULL."""
-    o = oil_by_date(oil).withColumnRenamed("date_sk", "_oil_sk")
-    return rows.join(F.broadcast(o), F.col(date_sk) == F.col("_oil_sk"), "left").drop("_oil_sk")
+def attach_oil(rows: DataFrame, oil: DataFrame, date_sk: str = "date_sk", dim_date: DataFrame | None = None
+               ) -> DataFrame:
+    """Same-day Brent and WTI prices; gaps stay NULL.
+
+    With ``dim_date`` the oil side is first limited to the dimension's days, which bounds
+    it by the dimension's range and lets it be broadcast; without it, the join strategy is
+    left to the optimizer.
+    """
+    o = oil_by_date(oil)
+    if dim_date is not None:
+        o = F.broadcast(o.join(F.broadcast(dim_date.select("date_sk")), "date_sk", "left_semi"))
+    o = o.withColumnRenamed("date_sk", "_oil_sk")
+    return rows.join(o, F.col(date_sk) == F.col("_oil_sk"), "left").drop("_oil_sk")
 
 
 def attach_event_signals(rows: DataFrame, daily: DataFrame, date_col: str = "full_date") -> DataFrame:
@@ -81,7 +90,7 @@ def mart_daily_signals(fact, dim_date, dim_ticker, daily, oil, start="2025-01-01
     star = price_star(fact, dim_date, dim_ticker).where(
         F.col("full_date").between(F.lit(str(start)).cast("date"), F.lit(str(as_of)).cast("date")))
     with_events = attach_event_signals(star, daily)
-    with_oil = attach_oil(with_events, oil)
+    with_oil = attach_oil(with_events, oil, dim_date=dim_date)
     return with_oil.select(
         F.col("full_date").alias("trade_date"), "year", "month", "day_name", "is_weekend", "is_us_trading_day",
         "ticker", "company_name", F.col("open").alias("stock_open"), F.col("close").alias("stock_close"),
