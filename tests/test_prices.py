@@ -146,3 +146,12 @@ def test_snapshot_replacements_counts_differing_landings(spark):
              snap(4, "XOM", "2025-06-19", [bar("2025-06-18", 5.0)], landed=t + dt.timedelta(hours=3))]
     r = prices.snapshot_replacements(snapshots(spark, items)).collect()[0]
     assert (r.landings, r.kept_snapshot_id, r.kept_rows, r.replaced, r.differing) == (4, 4, 1, 3, 2)
+
+
+def test_gold_day_reader_lists_skipped_days(spark, sf0001, tmp_path):
+    from tidemark.plans import prices as plans
+    skipped = []
+    rows = plans.read_gold_days(spark, sf0001, dates=["2025-03-03", "2025-03-08", "2025-03-03"],
+                                lake_root=str(tmp_path / "lake"), skipped=skipped)
+    assert {r.trade_date.isoformat() for r in rows.collect()} == {"2025-03-03"}
+    assert skipped == ["2025-03-08"]  # a Saturday: no prices

@@ -9,7 +9,7 @@ from tidemark.plans import inputs
 from tidemark.plans.price_jobs import (GOLD_TABLE, SILVER_TABLE, LakePaths, apply_to_gold, apply_to_silver,
                                        price_refresh_job, release, silver_view, symbol_report)
 from tidemark.session import workspace
-from tidemark.sources.tables import read_table, select_partitions
+from tidemark.sources.tables import read_table, select_partitions, skipped_days
 
 
 def price_snapshot_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -138,8 +138,11 @@ def missing_partitions(spark: SparkSession, root: str, start="2025-01-01", end="
 
 
 def read_gold_days(spark: SparkSession, root: str, dates=None, date=None, start="2026-03-01", end="2026-03-31",
-                   lake_root: str | None = None) -> DataFrame:
-    """Scan selected trade-date partitions of the gold table; days without data are skipped."""
+                   lake_root: str | None = None, skipped: list | None = None) -> DataFrame:
+    """Scan selected trade-date partitions of the gold table; days without data are skipped.
+
+    When ``skipped`` is a list, the requested days without rows are appended to it.
+    """
     lk = inputs.lake(spark, root)
     paths = LakePaths(lake_root or workspace(spark, "price-lake"))
     if read_table(spark, paths.gold) is None:
@@ -151,4 +154,10 @@ def read_gold_days(spark: SparkSession, root: str, dates=None, date=None, start=
             release(held)
     gold = read_table(spark, paths.gold, GOLD_TABLE)
     picked = select_partitions(gold, "trade_date", dates=dates, date=date, start=start, end=end)
+    if skipped is not None:
+        if dates is not None or date is not None:
+            gone = skipped_days(spark, picked, "trade_date", dates=dates, date=date)
+        else:
+            gone = skipped_days(spark, picked, "trade_date", start=start, end=end)
+        skipped.extend(str(r[0]) for r in gone.orderBy("trade_date").collect())
     return picked.select("price_sk", "ticker_sk", "trade_date", "close", "adj_close", "log_return")

@@ -70,9 +70,14 @@ def snapshot_documents(bars: DataFrame, source: str = "quotes_api", lookback_day
 
 
 def land_price_snapshots(bars: DataFrame, path: str, source: str = "quotes_api", lookback_days: int = 7,
-                         start_date=None) -> None:
-    """Write one JSON document per ``(symbol, ingest_date)``, replacing an earlier landing of that key."""
+                         start_date=None, requested: DataFrame | None = None) -> DataFrame | None:
+    """Write one JSON document per ``(symbol, ingest_date)``, replacing an earlier landing of that key.
+
+    With ``requested`` (``symbol, ingest_date`` keys), returns the keys that had no bars:
+    those landings fail and nothing is written for them.
+    """
     write_documents(snapshot_documents(bars, source, lookback_days, start_date), path, ["symbol", "ingest_date"])
+    return None if requested is None else symbols_without_bars(requested, bars)
 
 
 def read_price_documents(spark: SparkSession, path: str, symbols=None) -> DataFrame:

@@ -77,3 +77,17 @@ def select_partitions(df: DataFrame, column: str, dates=None, date=None, start=N
             cond = cond & (c <= F.lit(str(end)).cast("date"))
         return df.where(cond)
     return df
+
+
+def skipped_days(spark: SparkSession, present: DataFrame, column: str, dates=None, date=None, start=None,
+                 end=None) -> DataFrame:
+    """Requested days (a list, one day, or every day of a range) that have no rows in ``present``."""
+    if dates is not None:
+        req = spark.createDataFrame([(d,) for d in sorted({str(d) for d in dates})], f"{column} string")
+        req = req.select(F.col(column).cast("date").alias(column))
+    elif date is not None:
+        req = spark.range(1).select(F.lit(str(date)).cast("date").alias(column))
+    else:
+        s, e = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+        req = spark.range(1).select(F.explode(F.when(s <= e, F.sequence(s, e)).otherwise(F.array())).alias(column))
+    return req.join(present.select(column).distinct(), column, "left_anti")
