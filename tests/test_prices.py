@@ -155,3 +155,23 @@ def test_gold_day_reader_lists_skipped_days(spark, sf0001, tmp_path):
                                 lake_root=str(tmp_path / "lake"), skipped=skipped)
     assert {r.trade_date.isoformat() for r in rows.collect()} == {"2025-03-03"}
     assert skipped == ["2025-03-08"]  # a Saturday: no prices
+
+
+def test_revision_audit_is_the_same_however_sequences_are_cut(spark, sf001):
+    from tests.compare import spark_rows
+    from tidemark.sources.lake import read_landed
+    snaps = read_landed(spark, sf001, "price_snapshots")
+    one = sorted(spark_rows(prices.revision_audit(snaps, pieces=1)))
+    many = sorted(spark_rows(prices.revision_audit(snaps, pieces=97)))
+    assert one == many and len(one) > 0
+
+
+def test_revision_audit_on_one_long_sequence(spark):
+    # One symbol and date delivered 60 times (made-up re-landings): close flips every 10 deliveries.
+    t = dt.datetime(2025, 6, 19, 7, tzinfo=dt.timezone.utc)
+    items = [snap(i, "XOM", "2025-06-19", [bar("2025-06-18", 100.0 + (i // 10) % 2)],
+                  landed=t + dt.timedelta(minutes=i)) for i in range(60)]
+    for pieces in (1, 7, 40):
+        r = prices.revision_audit(snapshots(spark, items), pieces=pieces).collect()
+        assert [(x.deliveries, x.close_changes, x.adj_changes, x.first_close, x.last_close) for x in r] == \
+            [(60, 5, 5, 100.0, 101.0)], pieces

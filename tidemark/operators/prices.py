@@ -182,29 +182,57 @@ def unknown_ticker_rejects(silver: DataFrame, instruments: DataFrame) -> DataFra
 
 # --------------------------------------------------------------------------- audits
 
-def revision_audit(snapshots: DataFrame) -> DataFrame:
+def _changed(cur_close, prev_close, cur_adj, prev_adj):
+    """Flags (close changed, adjusted close changed) between two consecutive deliveries."""
+    close = ~cur_close.eqNullSafe(prev_close)
+    moved = F.coalesce(F.abs(cur_adj - prev_adj) > F.lit(1e-9) * F.abs(prev_adj), F.lit(False))
+    adj = (cur_adj.isNull() != prev_adj.isNull()) | moved
+    return close, adj
+
+
+def revision_audit(snapshots: DataFrame, pieces: int | None = None) -> DataFrame:
     """Bars whose values changed between deliveries of the same symbol and trade date.
 
-    Deliveries are ordered by landing order within ``(symbol, trade_date)``; the window is
-    partitioned by that pair, so a symbol that is re-landed often spreads over its dates.
+    Deliveries are counted in landing order.  A symbol re-landed many times a day can give
+    one ``(symbol, trade_date)`` a very long delivery sequence, so the sequence is not put
+    in one window: deliveries are range-partitioned on the full landing order (which cuts
+    even one long sequence into several contiguous pieces), changes are counted inside each
+    piece, and the piece boundaries are compared with a window over one row per piece.
     """
     from pyspark.sql.window import Window
 
-    bars = snapshot_bars(snapshots).where(F.col("trade_date").isNotNull())
-    w = Window.partitionBy("symbol", "trade_date").orderBy("ingest_date", "landed_at", "snapshot_id")
-    prev_close = F.lag("close").over(w)
-    prev_adj = F.lag("adj_close").over(w)
+    spark = snapshots.sparkSession
+    n = pieces or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = ["symbol", "trade_date", "ingest_date", "landed_at", "snapshot_id"]
+    bars = (snapshot_bars(snapshots).where(F.col("trade_date").isNotNull())
+            .select(*order, "close", "adj_close")
+            .repartitionByRange(n, *order)
+            .withColumn("piece", F.spark_partition_id()))
+    o = F.struct("ingest_date", "landed_at", "snapshot_id")
+    w = Window.partitionBy("symbol", "trade_date", "piece").orderBy("ingest_date", "landed_at", "snapshot_id")
+    cc, ac = _changed(F.col("close"), F.lag("close").over(w), F.col("adj_close"), F.lag("adj_close").over(w))
     first = F.row_number().over(w) == 1
-    adj_moved = F.coalesce(F.abs(F.col("adj_close") - prev_adj) > F.lit(1e-9) * F.abs(prev_adj), F.lit(False))
-    adj_nullness = F.col("adj_close").isNull() != prev_adj.isNull()
-    flagged = bars.select(
-        "symbol", "trade_date", "close", landing_order().alias("o"),
-        F.when(~first & ~F.col("close").eqNullSafe(prev_close), 1).otherwise(0).alias("cc"),
-        F.when(~first & (adj_nullness | adj_moved), 1).otherwise(0).alias("ac"))
-    out = flagged.groupBy("symbol", "trade_date").agg(
-        F.count("*").alias("deliveries"), F.sum("cc").cast("bigint").alias("close_changes"),
+    inner = bars.select("symbol", "trade_date", "piece", "close", "adj_close", o.alias("o"),
+                        F.when(~first & cc, 1).otherwise(0).alias("cc"),
+                        F.when(~first & ac, 1).otherwise(0).alias("ac"))
+    per_piece = inner.groupBy("symbol", "trade_date", "piece").agg(
+        F.count("*").alias("n"), F.sum("cc").alias("cc"), F.sum("ac").alias("ac"), F.min("o").alias("o"),
+        F.min_by(F.struct("close", "adj_close"), "o").alias("head"),
+        F.max_by(F.struct("close", "adj_close"), "o").alias("tail"))
+    # At most one row per piece of a sequence: this window stays small for any key.
+    w2 = Window.partitionBy("symbol", "trade_date").orderBy("o")
+    prev_tail = F.lag("tail").over(w2)
+    bc, ba = _changed(F.col("head.close"), prev_tail["close"], F.col("head.adj_close"), prev_tail["adj_close"])
+    has_prev = F.row_number().over(w2) > 1
+    stitched = per_piece.select(
+        "symbol", "trade_date", "n", "o", "head", "tail",
+        (F.col("cc") + F.when(has_prev & bc, 1).otherwise(0)).alias("cc"),
+        (F.col("ac") + F.when(has_prev & ba, 1).otherwise(0)).alias("ac"))
+    out = stitched.groupBy("symbol", "trade_date").agg(
+        F.sum("n").alias("deliveries"), F.sum("cc").cast("bigint").alias("close_changes"),
         F.sum("ac").cast("bigint").alias("adj_changes"),
-        F.min_by("close", "o").alias("first_close"), F.max_by("close", "o").alias("last_close"))
+        F.min_by("head.close", "o").alias("first_close"), F.max_by("tail.close", "o").alias("last_close"))
+    out = out.withColumn("deliveries", F.col("deliveries").cast("bigint"))
     return out.where((F.col("deliveries") >= 2) & ((F.col("close_changes") > 0) | (F.col("adj_changes") > 0)))
 
 
