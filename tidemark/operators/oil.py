@@ -52,7 +52,9 @@ def direct_brent_load(typed: DataFrame, per_landing: int = 100) -> tuple[DataFra
 
     Returns ``(table, report)`` where the report counts rows actually inserted per landing.
     """
-    b = typed.where((F.col("product") == BRENT) & F.col("period").isNotNull() & F.col("price").isNotNull())
+    # Repeated records of a landing are copies: collapse them (map-side) before ranking.
+    b = (typed.where((F.col("product") == BRENT) & F.col("period").isNotNull() & F.col("price").isNotNull())
+         .select("ingest_date", "period", "price").distinct())
     per_landing_rank = F.dense_rank().over(Window.partitionBy("ingest_date").orderBy(F.col("period").desc()))
     offered = b.withColumn("_rank", per_landing_rank).where(F.col("_rank") <= per_landing)
     table = offered.groupBy(F.col("period").alias("date")).agg(
