@@ -8,7 +8,7 @@ import pytest
 from tests.compare import diff, duck
 from tidemark.plans.oracles import ORACLE_SQL
 
-PLAN_MODULES = ["prices", "events", "oil", "reference", "marts", "quality"]
+PLAN_MODULES = ["prices", "events", "oil", "dimensions", "marts", "quality"]
 
 
 def query(name):

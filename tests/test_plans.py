@@ -16,7 +16,7 @@ PLAN_QUERIES = {
     "oil": ["oil_fact", "oil_pct_change_window", "oil_direct_load", "oil_landing_revisions"],
     "marts": ["mart_daily_signals", "mart_event_study", "mart_category_impact", "signal_regression",
               "sector_category_impact", "return_stats"],
-    "reference": ["date_dimension", "ticker_scd2_apply"],
+    "dimensions": ["date_dimension", "ticker_scd2_apply"],
     "quality": ["check_constraints", "check_unique", "check_references", "check_counts"],
 }
 
