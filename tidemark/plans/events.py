@@ -65,7 +65,7 @@ def conflict_daily(spark: SparkSession, root: str, start=events.DEFAULT_START, e
 
 def fill_quiet_days(spark: SparkSession, root: str, start=events.DEFAULT_START, end=events.DEFAULT_END) -> DataFrame:
     """Every day of the range, quiet days filled with defaults."""
-    return events.fill_quiet_days(spark, _events(spark, root), start, end)
+    return events.fill_quiet_days(spark, _events(spark, root, start, end), start, end)
 
 
 def event_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:

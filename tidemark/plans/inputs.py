@@ -34,7 +34,8 @@ def ticker_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conflict(spark: SparkSession, root: str, start=events.DEFAULT_START, end=events.DEFAULT_END) -> DataFrame:
-    ev = events.landed_events(lake(spark, root).event_days)
+    # Only documents filed on days of the range can contribute: filter before choosing landings.
+    ev = events.landed_events(lake(spark, root).event_days, start, end)
     return events.conflict_daily(spark, ev, start, end)
 
 
