@@ -1,6 +1,6 @@
 """SQL statements of the star joins, marts and quality checks (DuckDB dialect)."""
 
-from tidemark.plans.calendar_sql import TICKER_DIM_CTE, calendar_cte
+from tidemark.plans.calendar_sql import TICKER_DIM_CTE
 from tidemark.plans.events_sql import conflict_daily_cte
 from tidemark.plans.oil_sql import oil_change_cte
 from tidemark.plans.prices_sql import GOLD_CTE
