@@ -112,3 +112,19 @@ def test_load_reports_true_counts_and_upserts_by_day(spark, tmp_path, data_dir):
     fact = event_jobs.load_job(spark, second, dim, str(tmp_path), report=report)
     assert report["rejected_days"] == 2 and report["loaded_days"] == 16 and report["unchanged_days"] == 6
     assert fact.count() == 21 and fact.where("top_event_summary IS NULL").count() == 0
+
+
+def test_corrupt_documents_are_reported(spark, tmp_path):
+    from tidemark.plans.event_jobs import BRONZE_DOCUMENT
+    from tidemark.sources.tables import corrupt_documents, read_documents
+    good = tmp_path / "bronze" / "topic=t" / "event_date=2025-06-13"
+    bad = tmp_path / "bronze" / "topic=t" / "event_date=2025-06-14"
+    good.mkdir(parents=True)
+    bad.mkdir(parents=True)
+    (good / "part-0.json").write_text('{"reply_id": 1, "event_count": 0, "events": []}\n')
+    # A made-up truncated document for the test.
+    (bad / "part-0.json").write_text('{"reply_id": 2, "event_count": 1, "events": [{"event_date": \n')
+    docs = read_documents(spark, str(tmp_path / "bronze"), BRONZE_DOCUMENT, keep_corrupt=True).cache()
+    report = corrupt_documents(docs).collect()
+    assert len(report) == 1 and "event_date=2025-06-14" in report[0].file
+    assert docs.where("_corrupt_record IS NULL").count() == 1

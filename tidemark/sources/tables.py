@@ -57,9 +57,27 @@ def write_documents(df: DataFrame, path: str, partition_cols) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).json(path))
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landed JSON documents with a declared schema; partition columns come from the path."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+CORRUPT = "_corrupt_record"
+
+
+def read_documents(spark: SparkSession, path: str, schema: StructType, keep_corrupt: bool = False) -> DataFrame:
+    """Read landed JSON documents with a declared schema; partition columns come from the path.
+
+    With ``keep_corrupt`` an unreadable document is kept as a row whose ``_corrupt_record``
+    holds its text (see :func:`corrupt_documents`) instead of being read as empty values.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if keep_corrupt:
+        from pyspark.sql.types import StringType, StructField
+        schema = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
+        return reader.schema(schema).json(path).withColumn("_source_file", F.col("_metadata.file_path"))
+    return reader.schema(schema).json(path)
+
+
+def corrupt_documents(docs: DataFrame) -> DataFrame:
+    """Documents that could not be parsed, with the file they came from, to be reported."""
+    return docs.where(F.col(CORRUPT).isNotNull()).select(F.col("_source_file").alias("file"), CORRUPT)
 
 
 def select_partitions(df: DataFrame, column: str, dates=None, date=None, start=None, end=None) -> DataFrame:
