@@ -74,3 +74,12 @@ def test_daily_signals_has_one_row_per_price_row(parts):
 def test_price_sk_of_the_example(parts):
     fact = parts[0]
     assert fact.where("trade_date = '2025-06-13'").first().price_sk == 1020250613
+
+
+def test_marts_use_a_stored_fact(spark, sf0001, tmp_path):
+    from tests.compare import spark_rows
+    from tidemark.plans import marts as plans, prices as price_plans
+    fact = price_plans.price_refresh(spark, sf0001, lake_root=str(tmp_path / "lake"))
+    derived = plans.mart_event_study(spark, sf0001)
+    from_stored = plans.mart_event_study(spark, sf0001, stored={"fact": fact})
+    assert spark_rows(derived) == spark_rows(from_stored)

@@ -8,9 +8,17 @@ from tidemark.operators import marts
 from tidemark.plans import inputs
 
 
-def _parts(spark, root):
-    return (inputs.price_fact(spark, root), inputs.date_dim(spark, root), inputs.ticker_dim(spark, root),
-            inputs.conflict(spark, root), inputs.oil_prices(spark, root))
+def _parts(spark, root, stored=None):
+    """Mart inputs derived from the landed tables under ``root``.
+
+    ``stored`` may hold already materialised tables by name (``fact``, ``dim_date``,
+    ``dim_ticker``, ``daily``, ``oil``), for example the price fact a price refresh wrote;
+    those are used as given instead of being derived again.
+    """
+    stored = stored or {}
+    derive = {"fact": inputs.price_fact, "dim_date": inputs.date_dim, "dim_ticker": inputs.ticker_dim,
+              "daily": inputs.conflict, "oil": inputs.oil_prices}
+    return tuple(stored[k] if stored.get(k) is not None else fn(spark, root) for k, fn in derive.items())
 
 
 def price_star(spark: SparkSession, root: str) -> DataFrame:
@@ -48,27 +56,27 @@ def return_stats(spark: SparkSession, root: str) -> DataFrame:
     return marts.return_stats(inputs.star(spark, root))
 
 
-def mart_daily_signals(spark: SparkSession, root: str, as_of="2027-01-01") -> DataFrame:
+def mart_daily_signals(spark: SparkSession, root: str, as_of="2027-01-01", stored: dict | None = None) -> DataFrame:
     """The daily signals mart."""
-    fact, dd, td, daily, oil = _parts(spark, root)
+    fact, dd, td, daily, oil = _parts(spark, root, stored)
     return marts.mart_daily_signals(fact, dd, td, daily, oil, as_of=as_of)
 
 
-def mart_event_study(spark: SparkSession, root: str, min_severity: int = 3) -> DataFrame:
+def mart_event_study(spark: SparkSession, root: str, min_severity: int = 3, stored: dict | None = None) -> DataFrame:
     """The event study mart, ordered by event date and ticker."""
-    fact, dd, td, daily, oil = _parts(spark, root)
+    fact, dd, td, daily, oil = _parts(spark, root, stored)
     return marts.mart_event_study(fact, dd, td, daily, oil, min_severity)
 
 
-def mart_category_impact(spark: SparkSession, root: str) -> DataFrame:
+def mart_category_impact(spark: SparkSession, root: str, stored: dict | None = None) -> DataFrame:
     """The category impact mart, ordered by category and ticker."""
-    fact, _, td, daily, oil = _parts(spark, root)
+    fact, _, td, daily, oil = _parts(spark, root, stored)
     return marts.mart_category_impact(fact, td, daily, oil)
 
 
-def sector_category_impact(spark: SparkSession, root: str) -> DataFrame:
+def sector_category_impact(spark: SparkSession, root: str, stored: dict | None = None) -> DataFrame:
     """Category impact rolled up by instrument sector."""
-    fact, _, td, daily, oil = _parts(spark, root)
+    fact, _, td, daily, oil = _parts(spark, root, stored)
     return marts.sector_category_impact(fact, td, daily, oil)
 
 
