@@ -36,6 +36,7 @@ def instruments(spark, rows):
     return spark.createDataFrame([{**base, **r} for r in rows], schemas.INSTRUMENTS)
 
 
+# The worked example: one ticker in June 2025 with invented prices.
 WORKED = [bar("2025-06-11", 100.0), bar("2025-06-12", 102.0), bar("2025-06-13", 101.0), bar("2025-06-16", 105.0),
           bar("2025-06-17", 104.0), bar("2025-06-18", 106.0)]
 
