@@ -234,8 +234,8 @@ def layer_report(spark: SparkSession, event_days: DataFrame, start=DEFAULT_START
     sig_days = (significant_events(ev).select("day").distinct()
                 .groupBy(F.trunc("day", "month").alias("m")).agg(F.count("*").alias("event_days")))
     s, e = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
-    months = spark.range(1).select(
-        F.explode(F.sequence(F.trunc(s, "month"), F.trunc(e, "month"), F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    month_seq = F.when(s <= e, F.sequence(F.trunc(s, "month"), F.trunc(e, "month"), F.expr("INTERVAL 1 MONTH")))
+    months = spark.range(1).select(F.explode(month_seq.otherwise(F.array())).alias("m"))
     j = (months.join(per_doc, "m", "left").join(per_event, "m", "left").join(sig_days, "m", "left"))
     gold_days = F.datediff(F.least(F.last_day("m"), e), F.greatest(F.col("m"), s)) + 1
 
