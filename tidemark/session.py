@@ -20,6 +20,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 << 20, min_partitions: int = 200,
+                max_partitions: int = 200_000) -> dict:
+    """Partition settings for a given input size, so shuffle partitions fit executor memory.
+
+    Shuffles start at about one partition per ``target_partition_bytes`` of input (AQE then
+    coalesces small ones and splits skewed ones); file splits use the same target.
+    """
+    n = max(min_partitions, min(max_partitions, -(-int(input_bytes) // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
