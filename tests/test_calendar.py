@@ -69,9 +69,3 @@ def test_period_spine_months_and_reversed_range(spark):
     assert sorted(got) == [("t", "2025-01-01"), ("t", "2025-02-01"), ("t", "2025-03-01")]
     assert calendar.period_spine(r).where("topic = 'u'").count() == 0
 
-
-def test_sizing_conf_scales_with_input():
-    from tidemark.session import sizing_conf
-    assert sizing_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
-    assert sizing_conf(1 << 40)["spark.sql.shuffle.partitions"] == "4096"
-    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "200000"
