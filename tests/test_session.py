@@ -1,5 +1,6 @@
 """Session settings."""
 
+
 def test_sizing_conf_scales_with_input():
     from tidemark.session import sizing_conf
     assert sizing_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
