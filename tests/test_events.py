@@ -128,3 +128,11 @@ def test_corrupt_documents_are_reported(spark, tmp_path):
     report = corrupt_documents(docs).collect()
     assert len(report) == 1 and "event_date=2025-06-14" in report[0].file
     assert docs.where("_corrupt_record IS NULL").count() == 1
+
+
+def test_silver_reports_rows_in_out_and_dropped(spark, sf0001, tmp_path):
+    from tidemark.plans import events as plans
+    report = []
+    rows = plans.event_silver(spark, sf0001, lake_root=str(tmp_path / "lake"), report=report)
+    assert sum(r["rows_out"] for r in report) == rows.count()
+    assert all(r["rows_in"] - r["rows_out"] == r["dropped"] >= 0 for r in report)

@@ -68,12 +68,18 @@ def fill_quiet_days(spark: SparkSession, root: str, start=events.DEFAULT_START,
     return events.fill_quiet_days(spark, _events(spark, root, start, end), start, end)
 
 
-def event_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """Silver events of every landed month, written by month; returns the rows written."""
+def event_silver(spark: SparkSession, root: str, lake_root: str | None = None, report: list | None = None
+                 ) -> DataFrame:
+    """Silver events of every landed month, written by month; returns the rows written.
+
+    When ``report`` is a list, the per-month rows in, out and dropped are appended to it.
+    """
     lk = inputs.lake(spark, root)
     path = f"{lake_root or workspace(spark, 'event-lake')}/silver"
     ev = events.landed_events(lk.event_days)
     silver = events.silver_events(ev)
+    if report is not None:
+        report.extend(r.asDict() for r in event_jobs.silver_month_report(ev).orderBy("year", "month").collect())
     span = ev.agg(F.min("day"), F.max("day")).first()
     months = event_jobs.months_between(str(span[0]), str(span[1])) if span[0] is not None else []
     event_jobs._write_silver_months(spark, silver, path, months)
