@@ -10,8 +10,9 @@ Design notes
   bar that was not first in its snapshot.  Two states merge with ``max_by`` on those
   landing orders, which is associative and commutative, so a batch build, a rerun, a
   replay after a stop and a stream in any batch sizes all reach the same table.
-  The reduction is a hash aggregate with map-side partial merging, which absorbs
-  symbols that are re-landed many times.
+  The reduction is an aggregation with map-side partial merging, which absorbs symbols
+  that are re-landed many times; Spark runs it sort-based (the state is a struct), so
+  large groups spill to disk instead of exhausting memory.
 """
 
 from __future__ import annotations
