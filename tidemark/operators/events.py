@@ -1,6 +1,6 @@
 """Event-day operators: landed event documents to silver rows and the daily conflict fact.
 
-The daily fact is one hash aggregation by folder day (partial and final) over significant
+The daily fact is one aggregation by folder day (partial and final) over significant
 events, followed by a join to the day spine of the range.  Its result has at most one row
 per day of the range, a bound known from the parameters, so it is broadcast to the spine.
 """
