@@ -201,8 +201,9 @@ def signal_regression(signals: DataFrame, signal_columns=tuple(SIGNALS)) -> Data
                        F.expr(f"stack({len(signal_columns)}, {stack}) as (signal, x)"))
     agg = long.groupBy("ticker", "signal").agg(
         F.count("*").alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
-        F.covar_samp("x", "y").alias("cxy"), F.var_samp("x").alias("vx"), F.corr("x", "y").alias("r"))
+        F.covar_samp("x", "y").alias("cxy"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    # A constant signal or return has no fit: try_divide gives NULL instead of failing.
     slope = F.try_divide(F.col("cxy"), F.col("vx"))
+    r_squared = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return agg.select("ticker", "signal", "n", slope.alias("slope"),
-                      (F.col("my") - slope * F.col("mx")).alias("intercept"),
-                      (F.col("r") * F.col("r")).alias("r_squared"))
+                      (F.col("my") - slope * F.col("mx")).alias("intercept"), r_squared.alias("r_squared"))
