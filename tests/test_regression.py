@@ -26,3 +26,17 @@ def test_signal_regression_matches_numpy(spark, sf001):
         assert r.r_squared == pytest.approx(np.corrcoef(x, y)[0, 1] ** 2, rel=1e-6, abs=1e-12)
         checked += 1
     assert checked > 0 and {t for t, _ in got} == set(rows.ticker)
+
+
+def test_constant_signal_gives_no_fit_instead_of_failing(spark):
+    from decimal import Decimal
+
+    from tidemark.operators.marts import signal_regression
+    rows = [("A", Decimal("0.01000000"), 3, 1, 2.0, True, True, 1, 0),
+            ("A", Decimal("0.02000000"), 3, 1, 2.0, True, True, 1, 0),
+            ("A", Decimal("-0.01000000"), 3, 1, 2.0, True, True, 1, 0)]
+    df = spark.createDataFrame(rows, "ticker string, stock_log_return decimal(18,8), max_severity int, "
+                               "event_count bigint, avg_severity double, has_conflict boolean, hormuz_flag boolean, "
+                               "military_count bigint, sanctions_count bigint")
+    out = signal_regression(df).collect()
+    assert len(out) == len(SIGNALS) and all(r.slope is None and r.r_squared is None for r in out)
