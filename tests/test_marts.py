@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests.test_events import WORKED as EVENT_DAYS
-from tests.test_prices import WORKED as BARS, instruments, snap, snapshots
+from tests.test_prices import WORKED as BARS, bar, instruments, snap, snapshots
 from tidemark import schemas
 from tidemark.operators import calendar, events, marts, prices
 from tidemark.sources.lake import read_landed
@@ -83,3 +83,25 @@ def test_marts_use_a_stored_fact(spark, sf0001, tmp_path):
     derived = plans.mart_event_study(spark, sf0001)
     from_stored = plans.mart_event_study(spark, sf0001, stored={"fact": fact})
     assert spark_rows(derived) == spark_rows(from_stored)
+
+
+def test_abnormal_returns_against_the_benchmark(spark, data_dir):
+    # Invented prices: XOM as in the worked example, and a benchmark fund rising 1 each day.
+    from tidemark import schemas
+    from tidemark.operators import calendar, events, prices
+    from tidemark.sources.lake import read_landed
+    bench_bars = [bar(d, 50.0 + i) for i, d in enumerate(["2025-06-11", "2025-06-12", "2025-06-13", "2025-06-16",
+                                                           "2025-06-17", "2025-06-18"])]
+    snaps = snapshots(spark, [snap(1, "XOM", "2025-06-19", BARS), snap(2, "BRDX", "2025-06-19", bench_bars)])
+    inst = instruments(spark, [{"ticker_sk": 1, "ticker": "XOM"},
+                               {"ticker_sk": 2, "ticker": "BRDX", "is_benchmark": True}])
+    fact, _ = prices.gold_prices(prices.silver_prices(snaps), inst)
+    dim_date = calendar.date_dimension(spark, read_landed(spark, os.path.join(data_dir, "sf0.001"), "holiday_rules"))
+    daily = events.conflict_daily(spark, events.landed_events(spark.createDataFrame(EVENT_DAYS, schemas.EVENT_DAYS)))
+    rows = marts.event_abnormal_returns(fact, dim_date, inst, daily).collect()
+    assert [(r.event_date.isoformat(), r.ticker) for r in rows] == [("2025-06-13", "XOM"), ("2025-06-16", "XOM")]
+    a = rows[1]
+    # 06-16: XOM ln(105/101) minus BRDX ln(53/52).
+    assert a.abnormal_0d == D("0.03883983") - D("0.01904819")
+    assert a.car_5d == sum([a.abnormal_minus2d, a.abnormal_minus1d, a.abnormal_0d, a.abnormal_1d, a.abnormal_2d])
+    assert rows[0].abnormal_minus2d is None and rows[0].car_5d is None

@@ -21,7 +21,7 @@ EVENT_SIGNAL_COLUMNS = ["event_count", "max_severity", "avg_severity", "has_conf
 def price_star(fact: DataFrame, dim_date: DataFrame, dim_ticker: DataFrame) -> DataFrame:
     """Fact rows inner-joined to the date and ticker dimensions (no validity filter)."""
     d = dim_date.select("date_sk", "full_date", "year", "month", "day_name", "is_weekend", "is_us_trading_day")
-    t = dim_ticker.select("ticker_sk", "ticker", "company_name", "sector")
+    t = dim_ticker.select("ticker_sk", "ticker", "company_name", "sector", "is_benchmark")
     return fact.join(F.broadcast(d), "date_sk", "inner").join(t, "ticker_sk", "inner")
 
 
@@ -207,3 +207,29 @@ def signal_regression(signals: DataFrame, signal_columns=tuple(SIGNALS)) -> Data
     r_squared = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return agg.select("ticker", "signal", "n", slope.alias("slope"),
                       (F.col("my") - slope * F.col("mx")).alias("intercept"), r_squared.alias("r_squared"))
+
+
+def event_abnormal_returns(fact, dim_date, dim_ticker, daily, benchmark: str = "BRDX", min_severity: int = 3
+                           ) -> DataFrame:
+    """Abnormal returns around severe conflict days: each stock's log return minus the
+    benchmark fund's on the same date, two rows before to two rows after, and their sum.
+
+    The benchmark series has at most one row per day of the date dimension's range, so it is
+    broadcast.  Windows run per ticker over its full series before the event filter; the sum
+    is NULL unless all five abnormal returns exist.  Benchmark funds get no rows.
+    """
+    star = price_star(fact, dim_date, dim_ticker)
+    bench = F.broadcast(star.where(F.col("ticker") == benchmark)
+                        .select(F.col("full_date").alias("_b_date"), F.col("log_return").alias("_b_ret")))
+    rows = star.join(bench, star.full_date == bench._b_date, "left") \
+        .withColumn("abnormal", (F.col("log_return") - F.col("_b_ret")).cast("decimal(18,8)"))
+    win = return_window(rows, "ticker", "full_date", "abnormal", prefix="abnormal_")
+    names = ["abnormal_minus2d", "abnormal_minus1d", "abnormal_0d", "abnormal_1d", "abnormal_2d"]
+    total = None
+    for n in names:
+        total = F.col(n) if total is None else total + F.col(n)
+    days = daily.where(F.col("max_severity") >= min_severity).select("event_date", "max_severity")
+    out = win.where(~F.coalesce(F.col("is_benchmark"), F.lit(False))) \
+        .join(F.broadcast(days), win.full_date == days.event_date, "inner")
+    return out.select("event_date", "ticker", "max_severity", *names,
+                      total.cast("decimal(18,8)").alias("car_5d")).orderBy("event_date", "ticker")

@@ -83,3 +83,10 @@ def sector_category_impact(spark: SparkSession, root: str, stored: dict | None =
 def signal_regression(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker and conflict signal, a least-squares fit of daily returns on the signal."""
     return marts.signal_regression(mart_daily_signals(spark, root))
+
+
+def event_abnormal_returns(spark: SparkSession, root: str, benchmark: str = "BRDX", min_severity: int = 3,
+                           stored: dict | None = None) -> DataFrame:
+    """Abnormal returns versus the broad benchmark fund around severe conflict days."""
+    fact, dd, td, daily, _ = _parts(spark, root, stored)
+    return marts.event_abnormal_returns(fact, dd, td, daily, benchmark, min_severity)

@@ -167,3 +167,23 @@ SELECT 'price_fact', 'price_sk', CAST(price_sk AS VARCHAR), count(*) FROM gold G
 UNION ALL
 SELECT 'price_fact', 'ticker_sk,trade_date', CAST(ticker_sk AS VARCHAR) || '|' || CAST(trade_date AS VARCHAR), count(*)
 FROM gold GROUP BY ticker_sk, trade_date HAVING count(*) > 1"""
+
+
+EVENT_ABNORMAL_RETURNS_SQL = f"""WITH {_base()},
+ab AS (
+  SELECT s.ticker, s.full_date, t.is_benchmark,
+         CAST(s.log_return - b.log_return AS DECIMAL(18,8)) AS abnormal
+  FROM star s JOIN ticker_dim t ON t.ticker_sk = s.ticker_sk
+  LEFT JOIN (SELECT full_date, log_return FROM star WHERE ticker = 'BRDX') b ON b.full_date = s.full_date
+),
+w AS (
+  SELECT *, lag(abnormal, 2) OVER x AS m2, lag(abnormal, 1) OVER x AS m1,
+         lead(abnormal, 1) OVER x AS p1, lead(abnormal, 2) OVER x AS p2
+  FROM ab WINDOW x AS (PARTITION BY ticker ORDER BY full_date)
+)
+SELECT c.event_date, w.ticker, c.max_severity, w.m2 AS abnormal_minus2d, w.m1 AS abnormal_minus1d,
+       w.abnormal AS abnormal_0d, w.p1 AS abnormal_1d, w.p2 AS abnormal_2d,
+       CAST(w.m2 + w.m1 + w.abnormal + w.p1 + w.p2 AS DECIMAL(18,8)) AS car_5d
+FROM conflict c JOIN w ON w.full_date = c.event_date
+WHERE c.max_severity >= 3 AND NOT coalesce(w.is_benchmark, false)
+ORDER BY c.event_date, w.ticker"""

@@ -43,6 +43,7 @@ ORACLE_SQL = {
     "sector_category_impact": marts_sql.SECTOR_CATEGORY_IMPACT_SQL,
     "check_references": marts_sql.CHECK_REFERENCES_SQL,
     "missing_partitions": marts_sql.MISSING_PARTITIONS_SQL,
+    "event_abnormal_returns": marts_sql.EVENT_ABNORMAL_RETURNS_SQL,
     "check_constraints": marts_sql.CHECK_CONSTRAINTS_SQL,
     "check_unique": marts_sql.CHECK_UNIQUE_SQL,
     "price_snapshot_report": prices_sql.PRICE_SNAPSHOT_REPORT_SQL,
