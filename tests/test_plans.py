@@ -15,7 +15,7 @@ PLAN_QUERIES = {
     "events": ["conflict_daily", "event_silver", "event_reply_parse", "event_ingest_report", "layer_report"],
     "oil": ["oil_fact", "oil_pct_change_window", "oil_direct_load", "oil_landing_revisions"],
     "marts": ["mart_daily_signals", "mart_event_study", "mart_category_impact", "signal_regression",
-              "sector_category_impact", "return_stats"],
+              "event_abnormal_returns", "sector_category_impact", "return_stats"],
     "dimensions": ["date_dimension", "ticker_scd2_apply"],
     "quality": ["check_constraints", "check_unique", "check_references", "check_counts"],
 }
