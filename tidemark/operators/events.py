@@ -166,7 +166,8 @@ def conflict_daily(spark: SparkSession, events: DataFrame, start=DEFAULT_START,
         F.coalesce(F.col("avg_severity"), F.lit(0.0)).cast("double").alias("avg_severity"),
         has.alias("has_conflict"),
         F.when(has, F.coalesce(F.col("top.event_summary"), F.lit(""))).otherwise(F.lit("")).alias("top_event_summary"),
-        F.when(has, F.coalesce(F.col("top.event_category"), F.lit(""))).otherwise(F.lit("")).alias("top_event_category"),
+        F.when(has, F.coalesce(F.col("top.event_category"), F.lit(""))).otherwise(F.lit(""))
+         .alias("top_event_category"),
         map_lookup(CATEGORY_KEYS, F.col("top.event_category")).cast("tinyint").alias("category_sk"),
         F.col("max_severity").cast("tinyint").alias("severity_sk"),
     ]

@@ -37,7 +37,8 @@ def attach_event_signals(spark: SparkSession, root: str, start="2025-01-01", end
 
 def attach_oil(spark: SparkSession, root: str) -> DataFrame:
     """Price rows with same-day Brent and WTI prices."""
-    out = marts.attach_oil(inputs.star(spark, root), inputs.oil_prices(spark, root), dim_date=inputs.date_dim(spark, root))
+    out = marts.attach_oil(inputs.star(spark, root), inputs.oil_prices(spark, root),
+                           dim_date=inputs.date_dim(spark, root))
     return out.select("price_sk", "full_date", "brent_price", "wti_price")
 
 
