@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, secret_scan
+from tidemark.llm import bpe, language, quality_classifier, quality_rules, secret_scan
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,3 +25,18 @@ def document_tokens(spark: SparkSession, root: str, ranks: str | None = None) ->
     """
     path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.token_digests(table(spark, root, "documents"), bpe.read_ranks(path))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document from a byte-level convolutional network."""
+    return quality_classifier.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def document_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document, and whether rules weighed by their accuracy keep it."""
+    return quality_rules.quality_verdicts(table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, predicted with a string kernel."""
+    return language.identify_languages(table(spark, root, "documents"))

@@ -1,8 +1,8 @@
 """Vectorised reading of text columns inside Arrow tasks.
 
-A task gets its rows as Arrow batches.  ``text_blocks`` cuts them into blocks of some
-hundred kilobytes of text, and a ``TextBlock`` finds the words, lines and word shingles of all its
-rows at once with numpy, so no step loops over characters or words in Python.
+A task gets its rows as Arrow batches.  ``text_blocks`` cuts them into blocks of some hundred
+kilobytes of text, and a ``TextBlock`` finds the words, lines and word shingles of all its rows
+at once with numpy, so no step loops over characters or words in Python.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once (the arrays then fit a core's cache); a longer text is a block of its own.
 BLOCK_BYTES = 256 << 10
+BLOCK_ROWS = 1024
 
 #: The characters that separate words: blank and the controls 0x09 to 0x0D.
 IS_SPACE = np.zeros(256, bool)
@@ -50,14 +51,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, "TextBlock"]]:
-    """Cut batches into runs of rows of at most ``block_bytes`` of text, one row at least."""
+    """Cut batches into runs of at most ``BLOCK_ROWS`` rows and ``block_bytes`` of text, one row at least."""
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + block_bytes, "right")))
+            to = max(at + 1, min(at + BLOCK_ROWS, int(np.searchsorted(ends, done + block_bytes, "right"))))
             yield batch.slice(at, to - at), TextBlock(texts.slice(at, to - at))
             at = to
 
