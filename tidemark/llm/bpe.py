@@ -19,8 +19,9 @@ import base64
 import codecs
 import hashlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Entries that each table of a task may hold.  What comes first is mostly what recurs most;
 #: once a table is full, the rest is worked out anew each time, with the same result.
-KEPT = 300_000
+KEPT = 200_000
 
 #: A state: the token emitted last, and for each position where a later token may start the
 #: bytes read since and the tokens pending up to it.  The present position comes last.
@@ -40,6 +41,20 @@ State = tuple[int | None, tuple[tuple[bytes, tuple[int, ...]], ...]]
 START: State = (None, ((b"", ()),))
 
 
+class Pieces(dict):
+    """Tokens by piece; a piece that is missing goes through the transducer."""
+
+    def __init__(self, encode: Callable[[bytes], tuple[int, ...]], kept: int):
+        super().__init__()
+        self.encode, self.kept = encode, kept
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = self.encode(piece.encode())
+        if len(self) < self.kept and len(piece) <= 64:
+            self[piece] = tokens
+        return tokens
+
+
 class Transducer:
     """The merges of a vocabulary, compiled as far as the texts so far needed it."""
 
@@ -49,7 +64,7 @@ class Transducer:
         self.prefixes = {b[:n] for b in ranks for n in range(1, len(b))}
         self.split = regex.compile(pattern).findall
         self.kept = kept
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces = Pieces(self.encode_piece, 2 * kept)
         self.numbers: dict[State, int] = {START: 0}
         self.states: list[State] = [START]
         self.steps: dict[int, int] = {}
@@ -147,15 +162,7 @@ class Transducer:
 
     def encode(self, text: str) -> array:
         """Token ids of a whole text, as unsigned 32-bit integers."""
-        ids, known = array("I"), self.pieces
-        for piece in self.split(text):
-            tokens = known.get(piece)
-            if tokens is None:
-                tokens = self.encode_piece(piece.encode())
-                if len(known) < self.kept and len(piece) <= 64:
-                    known[piece] = tokens
-            ids.extend(tokens)
-        return ids
+        return array("I", list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))))
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
