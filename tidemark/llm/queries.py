@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import bpe, language, quality_classifier, quality_rules, secret_scan
+from tidemark.llm import (
+    bpe, language, mixing, ngram_join, pseudo_likelihood, quality_classifier, quality_rules, secret_scan, vector_search,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -40,3 +42,23 @@ def document_quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, predicted with a string kernel."""
     return language.identify_languages(table(spark, root, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How well every document's words are predicted from the words around them."""
+    return pseudo_likelihood.score_documents(table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes, by source weights."""
+    return mixing.words_taken(table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth embedding."""
+    return vector_search.nearest_vectors(table(spark, root, "embeddings"))
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies of every document, and how many near copies it has."""
+    return ngram_join.similarity_classes(table(spark, root, "documents"))
