@@ -23,6 +23,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -192,8 +193,13 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = transducer(rank_file)
         for batch in batches:
-            ids = [coder.encode(t.as_py() or "") for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                ids = [coder.encode(t.as_py() or "") for t in part["text"]]
+                starts = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                joined = np.frombuffer(b"".join(ids), np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(starts), pa.array(joined))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
