@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import id_remainder, labelled_sample
+from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
 from tidemark.llm.text import TextBlock, text_blocks
 
 #: Language of a text that is null or has no letter.
@@ -140,8 +140,8 @@ LEAST_SCORE = 0.3
 
 def learn_languages(docs: DataFrame, learn: Column, per_language: int = 300) -> LanguageModel | None:
     """Fit on about ``per_language`` texts of each known ``lang`` among the rows that ``learn`` allows."""
-    rows = docs.filter(learn).select("doc_id", "text", F.col("lang").alias("label"))
-    sample = labelled_sample(rows, per_language)
+    rows = docs.filter(learn & short_enough()).select("doc_id", "text", F.col("lang").alias("label"))
+    sample = collect_texts(draw_per_label(rows, per_language))
     return fit_languages([t for _, t in sample], [x for x, _ in sample]) if sample else None
 
 

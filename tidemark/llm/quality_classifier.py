@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import id_remainder, labelled_sample
+from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
 from tidemark.llm.text import TextBlock, text_blocks
 
 #: Text bytes scored at once, so that the answers of all filters fit a core's cache.
@@ -142,8 +142,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, per_label:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Without any labelled text the
     network stays at its start and scores say nothing.
     """
-    known = labels.filter(learn).select("doc_id", F.col("quality").alias("label")).distinct()
-    sample = labelled_sample(docs.select("doc_id", "text").join(known, "doc_id"), per_label, max_labels=2)
+    drawn = draw_per_label(labels.filter(learn).select("doc_id", F.col("quality").alias("label")), per_label, max_labels=2)
+    # At most twice per_label small rows: the documents stay where they are.
+    texts = docs.select("doc_id", "text").filter(short_enough()).join(F.broadcast(drawn), "doc_id")
+    sample = collect_texts(texts)
     return fit_network([t for _, t in sample], [x for x, _ in sample])
 
 

@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Longer texts, in bytes, take no part in fitting; every text is scored.
+FITTED_BYTES = 32_768
+
 
 def id_remainder(divisor: int) -> Column:
     """CRC-32 of ``doc_id`` written as text, modulo ``divisor``: a fixed way to hold rows out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
 
-def labelled_sample(rows: DataFrame, per_label: int, max_labels: int = 64, max_bytes: int = 32_768) -> list[tuple]:
-    """About ``per_label`` texts of each label, as ``(label, text)``, in a repeatable order.
+def draw_per_label(rows: DataFrame, per_label: int, max_labels: int = 64) -> DataFrame:
+    """About ``per_label`` rows of each ``label``, with their repeatable order as ``turn``.
 
-    ``rows`` has ``doc_id``, ``text`` and ``label``.  Rows with a null label or text take no
-    part, nor do texts of over ``max_bytes``, and only the ``max_labels`` commonest labels
-    count, so at most ``per_label * max_labels`` texts of bounded size reach the driver.
+    Rows with a null label take no part, and only the ``max_labels`` commonest labels count,
+    so there are at most ``per_label * max_labels`` rows, whatever the size of the table.
     """
-    rows = rows.filter(F.col("label").isNotNull() & F.octet_length("text").between(1, max_bytes))
+    rows = rows.filter(F.col("label").isNotNull())
     sizes = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels).collect()
-    if not sizes:
-        return []
-    share = F.coalesce(*(F.when(F.col("label") == F.lit(r["label"]), per_label / r["count"]) for r in sizes))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
-    picked = rows.select("label", "text", (draw / share).alias("turn")).filter(F.col("turn") < 1)
-    return [(r["label"], r["text"]) for r in picked.orderBy("turn", "label", "text").limit(per_label * len(sizes)).collect()]
+    share = F.coalesce(*(F.when(F.col("label") == F.lit(r["label"]), per_label / r["count"]) for r in sizes), F.lit(0.0))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    picked = rows.withColumn("turn", F.when(share > 0, draw / share)).filter(F.col("turn") < 1)
+    return picked.orderBy("turn").limit(per_label * max(len(sizes), 1))
+
+
+def collect_texts(rows: DataFrame) -> list[tuple]:
+    """Rows drawn above as ``(label, text)`` in their order."""
+    return [(r["label"], r["text"]) for r in rows.select("turn", "label", "text").orderBy("turn", "label", "text").collect()]
+
+
+def short_enough() -> Column:
+    return F.octet_length("text").between(1, FITTED_BYTES)
