@@ -157,6 +157,21 @@ def best_of_block(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np
     return ids[near][order], scores[order]
 
 
+def best_of_all(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest of each query among findings from several lists; a vector counts once."""
+    order = np.lexsort((ids, -scores, query))
+    query, ids, scores = query[order], ids[order], scores[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])
+    query, ids, scores = query[new], ids[new], scores[new]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], ids[kept], scores[kept]
+
+
+#: Findings that a task gathers before it reduces them to the nearest ones.
+GATHERED = 1_000_000
+
+
 def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings: SearchSettings | None = None) -> DataFrame:
     """For each row whose ``vec_id`` is divisible by ``every`` its ``k`` nearest other rows.
 
@@ -206,11 +221,17 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
     keys = ["list", "left", "right"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare queries and vectors of each list; a task sends the nearest over all its lists."""
+        gathered, held = [], 0
+
+        def reduced() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            return best_of_all(*(np.concatenate(c) for c in zip(*gathered)), k)
+
         for table, starts in whole_groups(batches, keys):
             ids, points = table["vec_id"].to_numpy(), _matrix(table["embedding"]).astype(float)
-            first = np.flatnonzero(np.diff(table["query"].to_numpy().astype(int), prepend=0) == 1)
+            asks = table["query"].to_numpy()
             for a, b in pairwise(starts):
-                split = next((int(i) for i in first[np.searchsorted(first, a):][:1] if i < b), b)
+                split = a + int((~asks[a:b]).sum())  # vectors stand before queries
                 if a == split or split == b:
                     continue
                 for at in range(split, b, 256):
@@ -218,9 +239,16 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
                     products = asked @ points[a:split].T
                     found = [best_of_block(ids[a:split], points[a:split], ids[at + i], q, products[i], k) for i, q in enumerate(asked)]
                     query = np.repeat(ids[at:at + len(asked)], [len(x) for x, _ in found])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(query), pa.array(np.concatenate([x for x, _ in found])), pa.array(np.concatenate([y for _, y in found]))],
-                        ["query_id", "vec_id", "score"])
+                    gathered.append((query, np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])))
+                    held += len(query)
+                if held > GATHERED:
+                    gathered = [reduced()]
+                    held = len(gathered[0][0])
+                    if held > GATHERED // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in gathered[0]], ["query_id", "vec_id", "score"])
+                        gathered, held = [], 0
+        if gathered:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in reduced()], ["query_id", "vec_id", "score"])
 
     found = dealt.repartition(*keys).sortWithinPartitions(*keys, "query").mapInArrow(compare, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
