@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, functions as F
 
 from tidemark.schemas import PRICE, RETURN
@@ -68,5 +70,32 @@ def map_lookup(mapping: dict, key) -> Column:
     return F.try_element_at(F.create_map(*pairs), col(key))
 
 
-def null_safe_differs(a, b) -> Column:
-    return ~col(a).eqNullSafe(col(b))
+def rounded_ratio(num, den, places: int, factor: int = 1) -> Column:
+    """``num / den * factor`` of two whole numbers, rounded once, half away from zero, to ``places``.
+
+    Works on whole numbers throughout (``floor((2 n + d) / 2 d)``), so no intermediate quotient is
+    rounded.  NULL for a zero or NULL divisor.  Operands have up to 28 digits.
+    """
+    n, d = col(num).cast("decimal(28,0)"), F.nullif(col(den).cast("decimal(28,0)"), F.lit(0).cast("decimal(28,0)"))
+    twice = 2 * F.abs(d)
+    top = F.abs(n) * F.lit(Decimal(2 * factor * 10 ** places)) + F.abs(d)
+    units = ((top - top % twice) / twice).cast("decimal(32,0)")
+    return F.when((n < 0) != (d < 0), -units).otherwise(units) * F.lit(Decimal(1).scaleb(-places))
+
+
+def price_units(c) -> Column:
+    """A ``decimal(18,6)`` price, or a sum of them, as a whole number of millionths."""
+    return (col(c) * 1_000_000).cast("decimal(28,0)")
+
+
+def is_json_array(text) -> Column:
+    """True when the whole text is one JSON array; false for NULL.
+
+    The parser stops at the end of the first value, so the text is also read as the only element of
+    a list and as the value of a field: text after the array breaks one or the other.  An object that
+    repeats a key is ambiguous and does not count as valid.
+    """
+    t = col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(F.ltrim(t).startswith("[") & alone & as_value, F.lit(False))

@@ -8,8 +8,6 @@ holiday list is small and is broadcast to the day spine.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.functions.columns import date_key, weekday_sunday0
@@ -136,13 +134,6 @@ def date_dimension(spark: SparkSession, rules: DataFrame, start=DEFAULT_START, e
         "is_weekend", "is_us_holiday", "is_us_trading_day", F.year(d).cast(small).alias("fiscal_year"))
 
 
-def range_days(start, end) -> int:
-    """Number of days in an inclusive range (0 when reversed); a size bound known before running."""
-    s = _dt.date.fromisoformat(str(start))
-    e = _dt.date.fromisoformat(str(end))
-    return max((e - s).days + 1, 0)
-
-
 def week_windows(ranges: DataFrame, key: str = "topic", start: str = "range_start", end: str = "range_end",
                  days: int = 7) -> DataFrame:
     """Cut each inclusive range into ``days``-long chunks anchored at its start, clipping the last."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tidemark.functions.columns import contains_any, iso_date, map_lookup
+from tidemark.functions.columns import contains_any, is_json_array, iso_date, map_lookup
 from tidemark.operators.calendar import day_spine
 
 # Event categories accepted from the model, with their dimension keys and fact column prefixes.
@@ -131,7 +131,7 @@ def top_event(events: DataFrame) -> DataFrame:
         "day", F.coalesce(F.col("top.event_summary"), F.lit("")).alias("top_event_summary"),
         F.coalesce(F.col("top.event_category"), F.lit("")).alias("top_event_category"),
         map_lookup(CATEGORY_KEYS, F.col("top.event_category")).cast("tinyint").alias("category_sk"),
-        F.col("max_severity").cast("tinyint").alias("severity_sk"))
+        F.col("max_severity").try_cast("tinyint").alias("severity_sk"))
 
 
 def significant_daily(events: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -157,7 +157,7 @@ def conflict_daily(spark: SparkSession, events: DataFrame, start=DEFAULT_START,
     zero = F.lit(0)
 
     def z(c, t):
-        return F.coalesce(F.col(c), zero).cast(t)
+        return F.coalesce(F.col(c).try_cast(t), zero.cast(t))
 
     cols = [
         F.col("event_date"),
@@ -169,7 +169,7 @@ def conflict_daily(spark: SparkSession, events: DataFrame, start=DEFAULT_START,
         F.when(has, F.coalesce(F.col("top.event_category"), F.lit(""))).otherwise(F.lit(""))
          .alias("top_event_category"),
         map_lookup(CATEGORY_KEYS, F.col("top.event_category")).cast("tinyint").alias("category_sk"),
-        F.col("max_severity").cast("tinyint").alias("severity_sk"),
+        F.col("max_severity").try_cast("tinyint").alias("severity_sk"),
     ]
     for p in ["sanctions", "military", "security", "nuclear", "diplomatic"]:
         cols.append(z(f"{p}_count", "bigint").alias(f"{p}_count"))
@@ -189,7 +189,7 @@ def fill_quiet_days(spark: SparkSession, events: DataFrame, start=DEFAULT_START,
 
 def _actors_text(c: Column) -> Column:
     """A JSON list of names joined by ``", "``; any other text unchanged; NULL as empty."""
-    as_list = F.when(F.ltrim(c).startswith("["),
+    as_list = F.when(is_json_array(c),
                      F.from_json(c, "array<string>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}))
     return F.coalesce(F.array_join(as_list, ", "), c, F.lit(""))
 
@@ -207,7 +207,7 @@ def silver_events(events: DataFrame) -> DataFrame:
     return kept.select(
         "doc_id", "event_pos", F.col("_own").alias("event_date"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts],
-        F.coalesce(F.col("severity"), F.lit(0)).cast("tinyint").alias("severity"),
+        F.coalesce(F.col("severity").try_cast("tinyint"), F.lit(0).cast("tinyint")).alias("severity"),
         _actors_text(F.col("actors")).alias("actors"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in tail],
         F.year("day").alias("year"), F.month("day").alias("month"))

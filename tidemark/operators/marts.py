@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tidemark.functions.columns import price_units, rounded_ratio
 from tidemark.operators.windows import pct_change_window, return_window
 
 EVENT_SIGNAL_COLUMNS = ["event_count", "max_severity", "avg_severity", "has_conflict", "top_event_summary",
@@ -143,18 +144,29 @@ def _impact_base(fact, dim_ticker, daily, oil) -> DataFrame:
     return attach_oil(base, oil).withColumn("_ret", F.col("log_return") * 100)
 
 
+def _mean_price(name: str):
+    """Mean of a ``decimal(18,6)`` price to 2 places, rounded once."""
+    return rounded_ratio(price_units(F.sum(name)), F.count(name) * 1_000_000, 2).cast("decimal(18,2)")
+
+
+def _mean_return_pct():
+    """Mean of the ``decimal(18,8)`` log return in percent to 4 places, rounded once."""
+    units = F.sum(F.col("log_return") * 100_000_000)
+    return rounded_ratio(units, F.count("log_return") * 100_000_000, 4, 100).cast("decimal(18,4)")
+
+
 def mart_category_impact(fact, dim_ticker, daily, oil) -> DataFrame:
     """Per top category, ticker and company: conflict-day return statistics and mean oil prices."""
     base = _impact_base(fact, dim_ticker, daily, oil)
     agg = base.groupBy("top_event_category", "ticker", "company_name").agg(
         F.count("*").alias("event_days"),
-        F.round(F.avg(F.col("max_severity").cast("decimal(10,0)")), 2).cast("decimal(10,2)").alias("avg_severity"),
-        F.round(F.avg("_ret"), 4).cast("decimal(18,4)").alias("avg_stock_return_pct"),
+        rounded_ratio(F.sum("max_severity"), F.count("max_severity"), 2).cast("decimal(10,2)").alias("avg_severity"),
+        _mean_return_pct().alias("avg_stock_return_pct"),
         F.round(F.min("_ret"), 4).cast("decimal(18,4)").alias("min_stock_return_pct"),
         F.round(F.max("_ret"), 4).cast("decimal(18,4)").alias("max_stock_return_pct"),
         F.round(F.stddev_samp(F.col("_ret").cast("double")), 4).alias("stddev_stock_return_pct"),
-        F.round(F.avg("brent_price"), 2).cast("decimal(18,2)").alias("avg_brent_price"),
-        F.round(F.avg("wti_price"), 2).cast("decimal(18,2)").alias("avg_wti_price"),
+        _mean_price("brent_price").alias("avg_brent_price"),
+        _mean_price("wti_price").alias("avg_wti_price"),
         F.count_if("hormuz_flag").alias("hormuz_event_days"))
     return agg.orderBy("top_event_category", "ticker")
 
@@ -165,10 +177,10 @@ def sector_category_impact(fact, dim_ticker, daily, oil) -> DataFrame:
     return base.groupBy("top_event_category", "sector").agg(
         F.count("*").alias("event_days"),
         F.countDistinct("ticker").alias("tickers"),
-        F.round(F.avg("_ret"), 4).cast("decimal(18,4)").alias("avg_stock_return_pct"),
+        _mean_return_pct().alias("avg_stock_return_pct"),
         F.round(F.min("_ret"), 4).cast("decimal(18,4)").alias("min_stock_return_pct"),
         F.round(F.max("_ret"), 4).cast("decimal(18,4)").alias("max_stock_return_pct"),
-        F.round(F.avg("brent_price"), 2).cast("decimal(18,2)").alias("avg_brent_price"),
+        _mean_price("brent_price").alias("avg_brent_price"),
         F.count_if("hormuz_flag").alias("hormuz_event_days"))
 
 

@@ -16,9 +16,10 @@ def typed_records(records: DataFrame) -> DataFrame:
     """Landed records with dates, a half-even ``decimal(18,6)`` price and the mapped oil type.
 
     The price text is trimmed and read as an exact decimal; ``NA``, ``.``, empty or any other
-    unreadable text gives NULL.
+    unreadable text gives NULL.  Digits beyond the tenth decimal only matter in that they can
+    break a tie, so a single digit stands for them and the price is rounded once.
     """
-    value = F.trim(F.col("value"))
+    value = F.regexp_replace(F.trim(F.col("value")), r"(?<kept>\.\d{10})\d*[1-9]\d*$", "${kept}1")
     price = F.bround(value.try_cast("decimal(38,12)"), 6).try_cast(PRICE)
     return records.select(
         iso_date("ingest_date").alias("ingest_date"), iso_date("period").alias("period"), "product",

@@ -17,6 +17,9 @@ Design notes
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.columns import date_key, log_ratio, nan_to_null, to_price, to_return
@@ -260,13 +263,15 @@ def snapshot_replacements(snapshots: DataFrame) -> DataFrame:
         (F.col("landings") - F.col("kept_group.n")).cast("bigint").alias("differing"))
 
 
-def combine_symbols(frames) -> DataFrame:
-    """Union per-symbol frames by column name (one scan over all symbols needs none of this)."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def overflowing_bars(snapshots: DataFrame) -> DataFrame:
+    """Per symbol, landed bars with a number too large for its column, which silver stores as NULL."""
+    def overflows(bar):
+        limits = {c: 2.0 ** 63 if c == "volume" else 1e12 for c in BAR_VALUES}
+        tests = [F.coalesce(~F.isnan(bar[c]) & (F.abs(bar[c]) >= limit), F.lit(False)) for c, limit in limits.items()]
+        return reduce(or_, tests)
+
+    found = F.size(F.filter(F.coalesce("rows", F.array().cast(snapshots.schema["rows"].dataType)), overflows))
+    return snapshots.groupBy("symbol").agg(F.sum(found).alias("overflowing_bars"))
 
 
 def routine_snapshots(snapshots: DataFrame, as_of, lookback_days: int = 7) -> DataFrame:

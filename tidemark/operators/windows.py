@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tidemark.functions.columns import price_units, rounded_ratio
+
 
 def _name(k: int) -> str:
     return f"minus{-k}d" if k < 0 else f"{k}d"
@@ -43,8 +45,4 @@ def pct_change_window(df: DataFrame, key: str, order: str, price: str, horizons=
 
 
 def _pct(new, base):
-    # Narrow decimal operands keep 19 fractional digits in the quotient, so the final
-    # half-up rounding to 4 places sees the exact value.
-    num = ((new - base) * 100).try_cast("decimal(16,6)")
-    den = base.try_cast("decimal(12,6)")
-    return F.round(F.try_divide(num, den), 4).try_cast("decimal(18,4)")
+    return rounded_ratio(price_units(new) - price_units(base), price_units(base), 4, 100).try_cast("decimal(18,4)")

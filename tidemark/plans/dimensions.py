@@ -8,6 +8,7 @@ from tidemark import schemas
 from tidemark.operators import calendar, dimensions, quality
 from tidemark.plans import inputs
 from tidemark.session import workspace
+from tidemark.sources.lake import table_path
 from tidemark.sources.tables import write_single_file
 
 
@@ -81,8 +82,12 @@ def ticker_scd2_apply(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Instrument rows conformed to the dimension schema (fails on a missing column)."""
-    return quality.conform(inputs.lake(spark, root).instruments, schemas.TICKER_DIMENSION,
+    """Instrument rows conformed to the dimension schema.
+
+    Reads the file with its own columns: a declared schema would turn a missing column into NULLs,
+    which must fail instead.
+    """
+    return quality.conform(spark.read.parquet(table_path(root, "instruments")), schemas.TICKER_DIMENSION,
                            {"is_benchmark": False})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.functions.columns import iso_date
@@ -76,13 +77,16 @@ def event_silver(spark: SparkSession, root: str, lake_root: str | None = None, r
     """
     lk = inputs.lake(spark, root)
     path = f"{lake_root or workspace(spark, 'event-lake')}/silver"
-    ev = events.landed_events(lk.event_days)
-    silver = events.silver_events(ev)
-    if report is not None:
-        report.extend(r.asDict() for r in event_jobs.silver_month_report(ev).orderBy("year", "month").collect())
-    span = ev.agg(F.min("day"), F.max("day")).first()
-    months = event_jobs.months_between(str(span[0]), str(span[1])) if span[0] is not None else []
-    event_jobs._write_silver_months(spark, silver, path, months)
+    landed = lk.event_days.select(iso_date("event_date").alias("day")).where(F.col("day").isNotNull())
+    months = [tuple(r) for r in landed.select(F.year("day"), F.month("day")).distinct().collect()]
+    ev = events.landed_events(lk.event_days).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver = events.silver_events(ev)
+        if report is not None:
+            report.extend(r.asDict() for r in event_jobs.silver_month_report(ev).orderBy("year", "month").collect())
+        event_jobs.write_silver_months(spark, silver, path, months)
+    finally:
+        ev.unpersist()
     return read_table(spark, path, silver.schema).select(*silver.columns)
 
 

@@ -10,7 +10,7 @@ from tidemark import schemas
 from tidemark.operators import marts, merge, oil
 from tidemark.plans import inputs
 from tidemark.session import workspace
-from tidemark.sources.tables import read_documents, read_table, write_documents, write_partitions
+from tidemark.sources.tables import read_documents, read_table, stored_table, write_documents, write_partitions
 
 
 def _typed(spark, root) -> DataFrame:
@@ -67,7 +67,7 @@ def oil_refresh_job(spark: SparkSession, records: DataFrame, lake_root: str, sta
     fact_path = f"{lake_root}/fact"
     table_schema = schemas.StructType(schemas.OIL_FACT.fields + [
         schemas.StructField("loaded_at", schemas.TimestampType()), schemas.StructField("year", schemas.IntegerType())])
-    stored = read_table(spark, fact_path, table_schema)
+    stored = stored_table(spark, fact_path, table_schema)
     keys = ["date_sk", "oil_type"]
     stamp = F.lit(now or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
     fresh_rows = fresh.withColumn("loaded_at", stamp).withColumn("year", F.year("trade_date"))
@@ -88,6 +88,18 @@ def oil_refresh_job(spark: SparkSession, records: DataFrame, lake_root: str, sta
     return read_table(spark, fact_path, table_schema).select(*schemas.OIL_FACT.fieldNames()), report
 
 
+def oil_response_job(spark: SparkSession, responses: DataFrame, lake_root: str, product=None, start="2025-01-01",
+                     now=None) -> tuple[DataFrame, dict]:
+    """The oil job from raw provider responses: rows ``ingest_date`` and ``response`` (JSON text).
+
+    ``product`` names the series of responses whose records don't name their own.
+    """
+    records = oil.parse_oil_responses(responses.select("ingest_date", "response"), product=product)
+    columns = [F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in schemas.OIL_RECORDS.fields]
+    return oil_refresh_job(spark, records.select(*columns), lake_root, start, now)
+
+
 def oil_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """The whole oil job; returns the oil fact after the run."""
     fact, _ = oil_refresh_job(spark, inputs.lake(spark, root).oil_records, lake_root or workspace(spark, "oil-lake"))

@@ -52,10 +52,14 @@ def price_gold_build(spark: SparkSession, root: str, lake_root: str | None = Non
     return read_table(spark, paths.gold, GOLD_TABLE).select(*prices.GOLD_COLUMNS)
 
 
-def price_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """The whole price job; returns the price fact (failed symbols are reported, not raised)."""
+def price_refresh(spark: SparkSession, root: str, lake_root: str | None = None, as_of=None) -> DataFrame:
+    """The whole price job; returns the price fact (failed symbols are reported, not raised).
+
+    With ``as_of`` it is a routine run over the snapshots landed in the week up to that day.
+    """
     lk = inputs.lake(spark, root)
-    fact, _ = price_refresh_job(spark, lk.price_snapshots, lk.instruments,
+    snapshots = lk.price_snapshots if as_of is None else prices.routine_snapshots(lk.price_snapshots, as_of)
+    fact, _ = price_refresh_job(spark, snapshots, lk.instruments,
                                 lake_root or workspace(spark, "price-lake"), raise_on_failure=False)
     return fact.select(*prices.GOLD_COLUMNS)
 
@@ -104,11 +108,14 @@ def price_calendar_gaps(spark: SparkSession, root: str, start="2024-12-01", end=
         F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
         F.count_if(F.col("is_us_trading_day")).alias("on_trading"),
         F.count_if(~F.coalesce(F.col("is_us_trading_day"), F.lit(False))).alias("closed_day_rows"))
-    lo = numbered.select(F.col("full_date").alias("first_date"), F.col("n_upto").alias("n_first"),
+    # Only the part of a symbol's range that lies in the calendar can have missing trading days.
+    first_day, last_day = (F.lit(str(d)).cast("date") for d in (start, end))
+    per = per.withColumn("_from", F.greatest("first_date", first_day)).withColumn("_to", F.least("last_date", last_day))
+    lo = numbered.select(F.col("full_date").alias("_from"), F.col("n_upto").alias("n_first"),
                          F.col("is_us_trading_day").alias("t_first"))
-    hi = numbered.select(F.col("full_date").alias("last_date"), F.col("n_upto").alias("n_last"))
-    j = per.join(F.broadcast(lo), "first_date", "left").join(F.broadcast(hi), "last_date", "left")
-    span = F.col("n_last") - F.col("n_first") + F.col("t_first").cast("int")
+    hi = numbered.select(F.col("full_date").alias("_to"), F.col("n_upto").alias("n_last"))
+    j = per.join(F.broadcast(lo), "_from", "left").join(F.broadcast(hi), "_to", "left")
+    span = F.when(F.col("_from") <= F.col("_to"), F.col("n_last") - F.col("n_first") + F.col("t_first").cast("int")).otherwise(0)
     return j.select("symbol", "first_date", "last_date",
                     (span - F.col("on_trading")).cast("bigint").alias("missing_days"),
                     F.col("closed_day_rows").cast("bigint"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,9 +78,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the checkpoint root for one job run.
+
+    Spark creates it with the first write, in whatever store it is.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/tidemark/{name}-{uuid.uuid4().hex[:12]}"

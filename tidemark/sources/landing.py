@@ -7,8 +7,6 @@ document (dynamic partition overwrite of ``symbol=S/ingest_date=D``).
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,12 +31,17 @@ DOCUMENT = StructType([StructField("symbol", StringType()), StructField("ingest_
                        StructField("rows", schemas.PRICE_SNAPSHOTS["rows"].dataType)])
 
 
+class EmptyLandingError(RuntimeError):
+    """Some requested symbols came without bars; the others were landed."""
+
+
 def normalize_bars(raw: DataFrame, carry=("symbol", "ingest_date")) -> DataFrame:
-    """Rename vendor columns to bronze names; ``Datetime`` stands in for ``Date``.
+    """Rename vendor columns to bronze names; each row's date is in ``Date`` or ``Datetime``.
 
     The date is formatted ``yyyy-MM-dd``; vendor columns that are absent are left out.
     """
-    df = raw.withColumnRenamed("Datetime", "Date") if "Datetime" in raw.columns and "Date" not in raw.columns else raw
+    dates = [F.col(c) for c in ("Date", "Datetime") if c in raw.columns]
+    df = raw.withColumn("Date", F.coalesce(*dates)) if dates else raw
     cols = [F.col(c) for c in carry if c in df.columns]
     for vendor, name in VENDOR_COLUMNS.items():
         if vendor not in df.columns:
@@ -70,14 +73,21 @@ def snapshot_documents(bars: DataFrame, source: str = "quotes_api", lookback_day
 
 
 def land_price_snapshots(bars: DataFrame, path: str, source: str = "quotes_api", lookback_days: int = 7,
-                         start_date=None, requested: DataFrame | None = None) -> DataFrame | None:
+                         start_date=None, requested: DataFrame | None = None,
+                         raise_on_failure: bool = True) -> DataFrame | None:
     """Write one JSON document per ``(symbol, ingest_date)``, replacing an earlier landing of that key.
 
-    With ``requested`` (``symbol, ingest_date`` keys), returns the keys that had no bars:
-    those landings fail and nothing is written for them.
+    With ``requested`` (``symbol, ingest_date`` keys), keys without any bar fail: nothing is written
+    for them, and once all others are landed the run raises :class:`EmptyLandingError`, or returns the
+    failed keys if ``raise_on_failure`` is false.
     """
     write_documents(snapshot_documents(bars, source, lookback_days, start_date), path, ["symbol", "ingest_date"])
-    return None if requested is None else symbols_without_bars(requested, bars)
+    if requested is None:
+        return None
+    failed = symbols_without_bars(requested, bars)
+    if raise_on_failure and (examples := failed.orderBy("symbol", "ingest_date").limit(10).collect()):
+        raise EmptyLandingError(f"no bars for {[tuple(r) for r in examples]}")
+    return failed
 
 
 def read_price_documents(spark: SparkSession, path: str, symbols=None) -> DataFrame:
@@ -91,7 +101,3 @@ def read_price_documents(spark: SparkSession, path: str, symbols=None) -> DataFr
 def symbols_without_bars(requested: DataFrame, bars: DataFrame) -> DataFrame:
     """Requested ``(symbol, ingest_date)`` keys with no bars: those landings fail."""
     return requested.join(bars.select("symbol", "ingest_date").distinct(), ["symbol", "ingest_date"], "left_anti")
-
-
-def default_start(ingest_date: str, lookback_days: int = 7) -> str:
-    return (_dt.date.fromisoformat(ingest_date) - _dt.timedelta(days=lookback_days)).isoformat()

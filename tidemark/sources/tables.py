@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -31,17 +33,68 @@ def write_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=()) -> None:
-    """Rewrite exactly the partitions present in ``df`` (dynamic overwrite); others are untouched.
+STAGED = "_staged"
+
+
+def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=(), split_by: str | None = None,
+                     splits: int = 1) -> None:
+    """Rewrite exactly the partitions present in ``df``; others are untouched.
+
+    A partition is written by one task as one sorted file, or by ``splits`` tasks, which share
+    its rows by a hash of ``split_by``.
 
-    Rows are clustered by the partition columns so each partition is written by one task
-    as one file, sorted within the file.
+    Replacing a partition removes its old files before the new ones are in place.  So the new rows
+    are first written in full to a staging folder inside the table, which readers skip.  If the
+    run stops while partitions are replaced, the next writer finishes the work from there (see
+    :func:`stored_table`), and rows of earlier runs are never lost.
     """
-    partition_cols = list(partition_cols)
-    (df.repartition(write_tasks(df.sparkSession), *partition_cols)
-       .sortWithinPartitions(*partition_cols, *sort_cols)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
+    spark, columns = df.sparkSession, list(partition_cols)
+    staged = f"{path}/{STAGED}/{','.join(columns)}/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    replace_partitions(spark, staged, path, columns, sort_cols, split_by, splits)
+    fs, folder = _hadoop_path(spark, staged)
+    fs.delete(folder, True)
+
+
+def replace_partitions(spark: SparkSession, staged: str, path: str, columns: list[str], sort_cols=(),
+                       split_by: str | None = None, splits: int = 1) -> None:
+    """Replace the table's partitions that occur in the staged rows.  Can be repeated."""
+    share = [F.pmod(F.xxhash64(split_by), F.lit(splits))] if split_by and splits > 1 else []
+    (spark.read.parquet(staged).repartition(write_tasks(spark), *columns, *share)
+     .sortWithinPartitions(*columns, *sort_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whatever store it is in."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def finish_writes(spark: SparkSession, path: str) -> int:
+    """Finish the replacements that a stopped run had staged in full; returns how many.
+
+    A staging folder without Spark's success marker never touched the table and is ignored.
+    A table has one writer at a time.
+    """
+    fs, folder = _hadoop_path(spark, f"{path}/{STAGED}")
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/*/_SUCCESS")) if fs.exists(folder) else None
+    done = 0
+    for status in sorted(found or (), key=lambda x: x.getModificationTime()):
+        staged = status.getPath().getParent()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(staged, "_APPLIED")
+        if not fs.exists(marker):
+            replace_partitions(spark, staged.toString(), path, staged.getParent().getName().split(","))
+            fs.create(marker).close()
+            done += 1
+    return done
+
+
+def stored_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table as a writer must see it: whole, even if the last run stopped midway."""
+    finish_writes(spark, path)
+    return read_table(spark, path, schema)
 
 
 def write_single_file(df: DataFrame, path: str, order_cols=()) -> None:
@@ -75,9 +128,9 @@ def read_documents(spark: SparkSession, path: str, schema: StructType, keep_corr
     return reader.schema(schema).json(path)
 
 
-def corrupt_documents(docs: DataFrame) -> DataFrame:
-    """Documents that could not be parsed, with the file they came from, to be reported."""
-    return docs.where(F.col(CORRUPT).isNotNull()).select(F.col("_source_file").alias("file"), CORRUPT)
+def corrupt_documents(docs: DataFrame, *keys: str) -> DataFrame:
+    """Documents that could not be parsed, with the file they came from and its ``keys``, to be reported."""
+    return docs.where(F.col(CORRUPT).isNotNull()).select(*keys, F.col("_source_file").alias("file"), CORRUPT)
 
 
 def select_partitions(df: DataFrame, column: str, dates=None, date=None, start=None, end=None) -> DataFrame:

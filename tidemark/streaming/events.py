@@ -14,11 +14,13 @@ same partitions with the same content, so no document is lost or counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark import schemas
+from tidemark.functions.columns import iso_date
 from tidemark.operators import events
-from tidemark.sources.tables import read_table, write_partitions
+from tidemark.sources.tables import read_table, stored_table, write_partitions
 
 
 def _paths(lake_root: str) -> tuple[str, str]:
@@ -29,7 +31,7 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, lake_root: str, sta
                       end=events.DEFAULT_END, between_writes=None) -> None:
     """Merge one batch of landed documents into the chosen-document table and the daily fact."""
     docs_path, fact_path = _paths(lake_root)
-    stored = read_table(spark, docs_path, schemas.EVENT_DAYS)
+    stored = stored_table(spark, docs_path, schemas.EVENT_DAYS)
     days = batch.select("event_date").distinct()
     candidates = batch.select(*schemas.EVENT_DAYS.fieldNames())
     if stored is not None:
@@ -40,7 +42,7 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, lake_root: str, sta
         between_writes()
     touched = read_table(spark, docs_path, schemas.EVENT_DAYS).join(days, "event_date", "left_semi")
     fact = events.conflict_daily(spark, events.explode_events(touched), start, end)
-    touched_days = days.select(F.to_date("event_date").alias("event_date")).where(F.col("event_date").isNotNull())
+    touched_days = days.select(iso_date("event_date").alias("event_date")).where(F.col("event_date").isNotNull())
     fact = fact.join(F.broadcast(touched_days), "event_date", "left_semi")
     write_partitions(fact, fact_path, ["event_date"])
 
@@ -71,7 +73,11 @@ def event_stream_refresh(spark: SparkSession, source_dir: str, lake_root: str, c
     stream = reader.parquet(source_dir)
 
     def batch_fn(batch_df, batch_id):
-        apply_event_batch(spark, batch_df, lake_root, start, end, between_writes)
+        batch_df = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            apply_event_batch(spark, batch_df, lake_root, start, end, between_writes)
+        finally:
+            batch_df.unpersist()
 
     query = (stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
