@@ -28,6 +28,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tidemark.llm.text import small_batches
+
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -201,7 +203,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(pa.array(starts), pa.array(joined))], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def token_digests(docs: DataFrame, rank_file: bytes, chunk: int = 4096) -> DataFrame:
@@ -227,5 +229,5 @@ def token_digests(docs: DataFrame, rank_file: bytes, chunk: int = 4096) -> DataF
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(
         digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

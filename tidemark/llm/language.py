@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
-from tidemark.llm.text import TextBlock, text_blocks
+from tidemark.llm.text import TextBlock, small_batches, text_blocks
 
 #: Language of a text that is null or has no letter.
 UNDETERMINED = "und"
@@ -129,9 +129,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: bool =
                     ["doc_id", "lang_pred", "score"])
 
     if keep:
-        return docs.mapInArrow(score, docs.schema)
+        return small_batches(docs).mapInArrow(score, docs.schema)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
 #: Least score at which a text counts as written in one of the known languages.

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.groups import components, pair_blocks, whole_groups
-from tidemark.llm.text import TextBlock, mix, shingle_hashes, text_blocks
+from tidemark.llm.text import TextBlock, mix, shingle_hashes, small_batches, text_blocks
 from tidemark.session import checkpoint_root
 
 
@@ -122,7 +122,7 @@ def describe_sets(docs: DataFrame, s: JoinSettings) -> DataFrame:
                 ["doc_id", "fold", "size", "sketch", "paths"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(
         describe, f"doc_id {kind}, fold string, size long, sketch binary, paths array<long>")
 
 
@@ -219,7 +219,7 @@ def exact_links(groups: DataFrame, s: JoinSettings) -> DataFrame:
                 ["fold", "links", "first"])
 
     dealt = pair_blocks(groups, "root", "fold", F.col("size") + s.block_shingles // s.block_rows, s.block_shingles)
-    return dealt.mapInArrow(compare, "fold string, links long, first string")
+    return small_batches(dealt).mapInArrow(compare, "fold string, links long, first string")
 
 
 def shingles_of(docs: DataFrame, s: JoinSettings) -> DataFrame:
@@ -235,7 +235,7 @@ def shingles_of(docs: DataFrame, s: JoinSettings) -> DataFrame:
                 [*keep, "members", "found"])
 
     schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.mapInArrow(read, f"{schema}, members binary, found string")
+    return small_batches(docs).mapInArrow(read, f"{schema}, members binary, found string")
 
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:

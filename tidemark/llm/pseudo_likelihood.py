@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import TextBlock, mix, text_blocks
+from tidemark.llm.text import TextBlock, mix, small_batches, text_blocks
 
 #: Classes of words that end alike, buckets in each of them, and classes for common words.
 ENDINGS, BUCKETS, COMMON = 64, 2048, 64
@@ -53,7 +53,7 @@ def count_buckets(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
 
     out = np.zeros(ENDINGS * BUCKETS, np.int64)
-    for row in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for row in small_batches(docs.select("text")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         out[row["bucket"]] = row["n"]
     return out
 
@@ -152,7 +152,7 @@ def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 8,
             if words:
                 yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([own.packed()], pa.list_(pa.float32()))], ["words", "weights"])
 
-        copies = docs.select("text").mapInArrow(learn, "words long, weights array<float>").select("words", F.posexplode("weights"))
+        copies = small_batches(docs.select("text")).mapInArrow(learn, "words long, weights array<float>").select("words", F.posexplode("weights"))
         mean = copies.groupBy("pos").agg((F.sum(F.col("col") * F.col("words")) / F.sum("words")).alias("weight")).collect()
         if mean:
             model.unpack(np.array([r["weight"] for r in sorted(mean, key=lambda r: r["pos"])], np.float32))
@@ -172,5 +172,5 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
-from tidemark.llm.text import TextBlock, text_blocks
+from tidemark.llm.text import TextBlock, small_batches, text_blocks
 
 #: Text bytes scored at once, so that the answers of all filters fit a core's cache.
 SCORED_BYTES = 64 << 10
@@ -133,7 +133,7 @@ def score_quality(docs: DataFrame, net: ByteNetwork) -> DataFrame:
         for batch, block in text_blocks(batches, block_bytes=SCORED_BYTES):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(net.score(block), pa.float64())], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 600) -> ByteNetwork:

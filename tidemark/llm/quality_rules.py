@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import IS_SPACE, STARTS_CHAR, mix, shingle_hashes, text_blocks
+from tidemark.llm.text import IS_SPACE, STARTS_CHAR, mix, shingle_hashes, small_batches, text_blocks
 from tidemark.session import checkpoint_root
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -103,7 +103,7 @@ def text_counts(docs: DataFrame, width: int = 5) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c.astype(np.int64)) for c in columns)], ["doc_id", *COUNTS])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def votes() -> list[Column]:

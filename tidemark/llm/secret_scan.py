@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.text import small_batches
+
 #: Kinds of span, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -131,7 +133,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)], ["doc_id", "spans"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id {id_type}, spans {SPAN_TYPE}")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(scan, f"doc_id {id_type}, spans {SPAN_TYPE}")
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[secret]", scanner: SecretScanner | None = None) -> DataFrame:
@@ -155,7 +157,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", scanner: SecretScann
             texts = pa.array([clean(t.as_py()) for t in batch["text"]], batch["text"].type)
             yield batch.set_column(at, batch.schema.field(at), texts)
 
-    out = docs.mapInArrow(rewrite, docs.schema)
+    out = small_batches(docs).mapInArrow(rewrite, docs.schema)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Text bytes handled at once (the arrays then fit a core's cache); a longer text is a block of its own.
 BLOCK_BYTES = 256 << 10
@@ -49,6 +50,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python tasks a thousand at a time, as whole texts can be long.
+
+    Both sides of a task hold a few batches at once.  The setting belongs to the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return rows
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, "TextBlock"]]:
     """Cut batches into runs of at most ``BLOCK_ROWS`` rows and ``block_bytes`` of text, one row at least."""
