@@ -43,27 +43,35 @@ def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=(), spl
     A partition is written by one task as one sorted file, or by ``splits`` tasks, which share
     its rows by a hash of ``split_by``.
 
-    Replacing a partition removes its old files before the new ones are in place.  So the new rows
-    are first written in full to a staging folder inside the table, which readers skip.  If the
-    run stops while partitions are replaced, the next writer finishes the work from there (see
-    :func:`stored_table`), and rows of earlier runs are never lost.
+    Replacing a partition removes its old files before the new ones are in place.  So where the table
+    exists, the new rows are first written in full to a staging folder inside it, which readers
+    skip.  If the run stops while partitions are replaced, the next writer finishes the work from
+    there (see :func:`stored_table`), and rows of earlier runs are never lost.
     """
     spark, columns = df.sparkSession, list(partition_cols)
+    fs, table = _hadoop_path(spark, path)
+    if not fs.exists(table):
+        _write_partitions(df, path, columns, sort_cols, split_by, splits)
+        return
     staged = f"{path}/{STAGED}/{','.join(columns)}/{uuid.uuid4().hex}"
     df.write.parquet(staged)
     replace_partitions(spark, staged, path, columns, sort_cols, split_by, splits)
-    fs, folder = _hadoop_path(spark, staged)
-    fs.delete(folder, True)
+    fs.delete(_hadoop_path(spark, staged)[1], True)
 
 
 def replace_partitions(spark: SparkSession, staged: str, path: str, columns: list[str], sort_cols=(),
                        split_by: str | None = None, splits: int = 1) -> None:
     """Replace the table's partitions that occur in the staged rows.  Can be repeated."""
+    _write_partitions(spark.read.parquet(staged), path, columns, sort_cols, split_by, splits)
+
+
+def _write_partitions(df: DataFrame, path: str, columns: list[str], sort_cols=(), split_by: str | None = None,
+                      splits: int = 1) -> None:
     share = [F.pmod(F.xxhash64(split_by), F.lit(splits))] if split_by and splits > 1 else []
-    (spark.read.parquet(staged).repartition(write_tasks(spark), *columns, *share)
-     .sortWithinPartitions(*columns, *sort_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+    (df.repartition(write_tasks(df.sparkSession), *columns, *share)
+       .sortWithinPartitions(*columns, *sort_cols)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*columns).parquet(path))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
