@@ -23,7 +23,7 @@ def coders(request):
     lines = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], request.param)).splitlines()
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, lines)}
     known = tiktoken.Encoding("known", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return known, [Transducer(ranks), Transducer(ranks, kept=20)]
+    return known, [Transducer(ranks), Transducer(ranks, kept=20, kept_pieces=20)]
 
 
 @settings(max_examples=300, deadline=None)

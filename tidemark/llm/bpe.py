@@ -33,9 +33,11 @@ from tidemark.llm.text import small_batches
 #: How texts are split before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Entries that each table of a task may hold.  What comes first is mostly what recurs most;
-#: once a table is full, the rest is worked out anew each time, with the same result.
-KEPT = 200_000
+#: Entries that the tables of a task may hold: of states and their like, and of whole pieces.
+#: What comes first is mostly what recurs most; once a table is full, the rest is worked out
+#: anew each time, with the same result.
+KEPT = 120_000
+KEPT_PIECES = 400_000
 
 #: A state: the token emitted last, and for each position where a later token may start the
 #: bytes read since and the tokens pending up to it.  The present position comes last.
@@ -61,13 +63,13 @@ class Pieces(dict):
 class Transducer:
     """The merges of a vocabulary, compiled as far as the texts so far needed it."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, kept: int = KEPT):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, kept: int = KEPT, kept_pieces: int = KEPT_PIECES):
         self.ranks = ranks
         self.tokens = {i: b for b, i in ranks.items()}
         self.prefixes = {b[:n] for b in ranks for n in range(1, len(b))}
         self.split = regex.compile(pattern).findall
         self.kept = kept
-        self.pieces = Pieces(self.encode_piece, 2 * kept)
+        self.pieces = Pieces(self.encode_piece, kept_pieces)
         self.numbers: dict[State, int] = {START: 0}
         self.states: list[State] = [START]
         self.steps: dict[int, int] = {}
