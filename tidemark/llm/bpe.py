@@ -65,14 +65,16 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, kept: int = KEPT, kept_pieces: int = KEPT_PIECES):
         self.ranks = ranks
-        self.tokens = {i: b for b, i in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.prefixes = {b[:n] for b in ranks for n in range(1, len(b))}
         self.split = regex.compile(pattern).findall
         self.kept = kept
         self.pieces = Pieces(self.encode_piece, kept_pieces)
         self.numbers: dict[State, int] = {START: 0}
         self.states: list[State] = [START]
-        self.steps: dict[int, int] = {}
+        self.steps: dict[int, int] = {}  # the next state, doubled, plus 1 if tokens are emitted
         self.emits: dict[int, tuple[int, ...]] = {}
         self._halves: dict[int, tuple[int, int]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
@@ -144,7 +146,7 @@ class Transducer:
             to = self.numbers[following] = len(self.states)
             self.states.append(following)
         if to >= 0 and number >= 0 and len(self.steps) < 2 * self.kept:
-            self.steps[number << 8 | byte] = to
+            self.steps[number << 8 | byte] = to << 1 | bool(emitted)
             if emitted:
                 self.emits[number << 8 | byte] = emitted
         return emitted, following, to
@@ -155,13 +157,13 @@ class Transducer:
         steps, emits = self.steps, self.emits
         for byte in piece:
             key = number << 8 | byte
-            to = steps.get(key) if number >= 0 else None
-            if to is None:
+            step = steps.get(key) if number >= 0 else None
+            if step is None:
                 emitted, state, number = self._compile(self.states[number] if number >= 0 else state, number, byte)
                 ids += emitted
             else:
-                number = to
-                if key in emits:
+                number = step >> 1
+                if step & 1:
                     ids += emits[key]
         return (*ids, *(self.states[number] if number >= 0 else state)[1][-1][1])
 
@@ -205,7 +207,8 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.ListArray.from_arrays(pa.array(starts), pa.array(joined))], ["doc_id", "ids"])
 
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def token_digests(docs: DataFrame, rank_file: bytes, chunk: int = 4096) -> DataFrame:

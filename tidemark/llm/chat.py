@@ -139,7 +139,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
     begin = F.length(head)
     end = F.when(F.col("role") == "assistant", begin + F.length(body)).otherwise(begin)
     return turns.filter("role IS NOT NULL").select(
-        "conv_id", "turn", "part", F.concat(head, body, F.lit(END)).alias("formatted"), begin.alias("loss_from"), end.alias("loss_to"))
+        "conv_id", "turn", "part", F.concat(head, body, F.lit(END)).alias("formatted"),
+        begin.alias("loss_from"), end.alias("loss_to"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -181,8 +182,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     order = ["conv_id", "turn", "part", "formatted"]
     kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "formatted", "loss_from", "loss_to").mapInArrow(
-        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
+    return ordered.select("conv_id", "formatted", "loss_from", "loss_to").mapInArrow(
+        digest, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                "formatted_chars long")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

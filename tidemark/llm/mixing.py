@@ -95,7 +95,8 @@ def round_copies(units: DataFrame, block: int = 1000) -> DataFrame:
     level, decided = 0, None
     while True:
         blocks = max(1, -(-counted // block))
-        dealt = rows.withColumn("draw", draw(level)).withColumn("block", F.pmod(F.xxhash64("unit", F.lit(-1 - level)), F.lit(blocks)))
+        own_block = F.pmod(F.xxhash64("unit", F.lit(-1 - level)), F.lit(blocks))
+        dealt = rows.withColumn("draw", draw(level)).withColumn("block", own_block)
         done = dealt.groupBy("source", "block").applyInArrow(lambda t: settle_block(t.drop_columns("block")), schema).checkpoint()
         if blocks == 1:
             # The one left in each source takes its copy with the chance it is due.
@@ -123,7 +124,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0) -> DataF
     planned = sizes.join(named, sizes["source"].eqNullSafe(named["_source"]), "left").drop("_source")
     copies = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     unit = F.to_json(F.struct("doc_id", "source", "size"))
-    planned = planned.withColumn("unit", unit).withColumn("whole", F.floor(copies)).withColumn("due", copies - F.floor(copies)).checkpoint()
+    planned = planned.withColumns({"unit": unit, "whole": F.floor(copies), "due": copies - F.floor(copies)}).checkpoint()
     open_units = planned.filter("due > 0").select("unit", "source", (F.col("size") * F.col("rows")).alias("words"), "due")
     return planned.join(round_copies(open_units), "unit", "left").select(
         "doc_id", "source", "size", "rows", "source_size", "target",

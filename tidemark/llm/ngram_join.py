@@ -231,7 +231,8 @@ def shingles_of(docs: DataFrame, s: JoinSettings) -> DataFrame:
             hashes, first = shingle_sets(block, s.width)
             sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in keep), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array(map(set_digest, sets), pa.string())],
+                [*(batch[c] for c in keep), pa.array([x.tobytes() for x in sets], pa.binary()),
+                 pa.array(map(set_digest, sets), pa.string())],
                 [*keep, "members", "found"])
 
     schema = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in keep)
@@ -264,7 +265,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings | None = None) ->
     named = (folded.select("fold", "doc", "copies").join(linked, "fold", "left").join(number, "fold", "left")
              .withColumn("root", F.coalesce("root", "fold")))
     names = named.groupBy("root").agg(F.min("doc").alias("class_id"))
-    classes = named.join(names, "root").select("fold", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    classes = named.join(names, "root").select("fold", "class_id", n_links.alias("n_links"))
     return described.select("doc_id", "fold").join(classes, "fold", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

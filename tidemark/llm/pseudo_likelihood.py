@@ -53,7 +53,8 @@ def count_buckets(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
 
     out = np.zeros(ENDINGS * BUCKETS, np.int64)
-    for row in small_batches(docs.select("text")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    counted = small_batches(docs.select("text")).mapInArrow(count, "bucket long, n long")
+    for row in counted.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         out[row["bucket"]] = row["n"]
     return out
 
@@ -150,9 +151,11 @@ def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 8,
                     own.train_step(windows[:, a:a + batch], classes[masked[a:a + batch]], rate / (1 + turn))
                 words += len(masked)
             if words:
-                yield pa.RecordBatch.from_arrays([pa.array([words]), pa.array([own.packed()], pa.list_(pa.float32()))], ["words", "weights"])
+                weights = pa.array([own.packed()], pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array([words]), weights], ["words", "weights"])
 
-        copies = small_batches(docs.select("text")).mapInArrow(learn, "words long, weights array<float>").select("words", F.posexplode("weights"))
+        trained = small_batches(docs.select("text")).mapInArrow(learn, "words long, weights array<float>")
+        copies = trained.select("words", F.posexplode("weights"))
         mean = copies.groupBy("pos").agg((F.sum(F.col("col") * F.col("words")) / F.sum("words")).alias("weight")).collect()
         if mean:
             model.unpack(np.array([r["weight"] for r in sorted(mean, key=lambda r: r["pos"])], np.float32))
@@ -169,7 +172,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in text_blocks(batches):
             words, total = model.score(block)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(words), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(words), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")

@@ -133,7 +133,8 @@ def score_quality(docs: DataFrame, net: ByteNetwork) -> DataFrame:
         for batch, block in text_blocks(batches, block_bytes=SCORED_BYTES):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(net.score(block), pa.float64())], ["doc_id", "score"])
 
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, score double")
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 600) -> ByteNetwork:

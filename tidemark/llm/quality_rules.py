@@ -103,7 +103,8 @@ def text_counts(docs: DataFrame, width: int = 5) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c.astype(np.int64)) for c in columns)], ["doc_id", *COUNTS])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return small_batches(docs.select("doc_id", "text")).mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
+    schema = f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS)
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(count, schema)
 
 
 def votes() -> list[Column]:

@@ -250,7 +250,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
         if gathered:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in reduced()], ["query_id", "vec_id", "score"])
 
-    found = dealt.repartition(*keys).sortWithinPartitions(*keys, "query").mapInArrow(compare, "query_id long, vec_id long, score double")
+    tasks = dealt.repartition(*keys).sortWithinPartitions(*keys, "query")
+    found = tasks.mapInArrow(compare, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
