@@ -30,6 +30,18 @@ def test_recall_and_scores(spark):
     assert all(abs(s - exact[i]) < 1e-12 for i, s in found[40] if i in exact)
 
 
+def test_recall_holds_over_many_lists(spark):
+    points = np.random.default_rng(4).normal(size=(12_000, 32)).astype(np.float32)  # without structure: the hardest case
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], SCHEMA)
+    found = {}
+    for r in nearest_vectors(frame, settings=SearchSettings(list_size=12)).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    ids, exact = np.arange(len(points)), points.astype(float)
+    hits = sum(len(found[q] & {i for i, _ in by_hand(ids, exact, q, 20)}) for q in range(0, 12_000, 20))
+    assert hits >= 0.9 * 20 * 600
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, None), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]),

@@ -4,7 +4,8 @@ Centroids are fitted on a bounded sample, with a penalty on crowded ones so that
 stay even.  Every vector is put on the list of its nearest centroid; one that lies at a border is
 put on each list that is nearly as near.  Centroids are found by walking a graph that links
 each to its neighbours.  A query reads the lists whose centroids are not much further away than
-the nearest, and compares itself exactly with all vectors on them.
+the nearest, and compares itself exactly with all vectors on them.  How much further depends on the
+data and grows with them, so it is measured: some queries are compared with all vectors first.
 
 Inner products are turned into distances by one more component, which gives all vectors the
 same length; for vectors of length one, as embeddings usually are, it is zero.
@@ -29,10 +30,10 @@ from tidemark.session import checkpoint_root
 class SearchSettings:
     """A list gets about ``list_size`` vectors, until there are ``max_lists`` of them.
 
-    ``border`` and ``reach`` are ratios of squared distances to that of the nearest centroid:
-    up to these, a vector is put on further lists and a query reads further lists.  Wider
-    reach gives more recall.  Vectors without any structure are the hardest case: there a query
-    has to read half of the lists to find nine tenths of its neighbours.
+    ``border`` is a ratio of squared distances to that of the nearest centroid: up to it, a vector
+    is put on further lists.  The ratio up to which a query reads further lists is chosen so that
+    ``trials`` queries find the share ``recall`` of their true neighbours.  Vectors without any
+    structure are the hardest case: there a query has to read half of the lists or more.
     """
 
     list_size: int = 500
@@ -41,7 +42,8 @@ class SearchSettings:
     links: int = 16
     beam: int = 128
     border: float = 1.03
-    reach: float = 1.6
+    recall: float = 0.95
+    trials: int = 256
     block: int = 4096
     seed: int = 3
 
@@ -59,6 +61,19 @@ class Centroids:
         missing = np.maximum(self.length ** 2 - (vectors ** 2).sum(1), 0)
         return np.column_stack([vectors, np.sqrt(missing)]).astype(np.float32)
 
+    def lift_queries(self, vectors: np.ndarray) -> np.ndarray:
+        """Queries, brought to the common length by scaling, which leaves their order of vectors as it is."""
+        scale = self.length / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+        return np.column_stack([vectors * scale, np.zeros(len(vectors))]).astype(np.float32)
+
+    def floor(self, nearest: np.ndarray) -> np.ndarray:
+        """Distances to the nearest centroid that ratios refer to; smaller ones are rounding errors."""
+        return np.maximum(nearest, 1e-6 * self.length ** 2)
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Squared distances to all centroids."""
+        return np.maximum((self.points ** 2).sum(1) - 2 * vectors @ self.points.T + (vectors ** 2).sum(1)[:, None], 0)
+
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Walk the graph from spread entry points; the ``beam`` nearest found, nearest first.
 
@@ -114,10 +129,19 @@ def fit_centroids(sample: np.ndarray, length: float, lists: int, s: SearchSettin
 
 
 def chosen_lists(centroids: Centroids, vectors: np.ndarray, ratio: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and lists, for lists whose centroid is within ``ratio`` of the nearest one's squared distance."""
+    """Rows and lists, for all lists whose centroid is within ``ratio`` of the nearest one's squared distance.
+
+    The ratio alone decides how many these are.  Where it reaches beyond the beam of a walk, the
+    vector is compared with every centroid.
+    """
     lists, distances = centroids.nearest(vectors, beam)
-    rows, at = np.nonzero(distances <= ratio * distances[:, :1] + 1e-9)
-    return rows, lists[rows, at]
+    near = distances <= ratio * centroids.floor(distances[:, :1])
+    wide = near[:, -1] & (lists.shape[1] < len(centroids.points))
+    rows, at = np.nonzero(near & ~wide[:, None])
+    further = np.flatnonzero(wide)
+    every = centroids.distances(vectors[further])
+    more, found = np.nonzero(every <= ratio * centroids.floor(every.min(1, keepdims=True)))
+    return np.concatenate([rows, further[more]]), np.concatenate([lists[rows, at], found])
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -168,6 +192,42 @@ def best_of_all(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int)
     return query[kept], ids[kept], scores[kept]
 
 
+def measure_reach(vectors: DataFrame, queries: pa.Table, centroids: Centroids, k: int, s: SearchSettings) -> float:
+    """The ratio of distances up to which ``queries`` have to read lists to find ``s.recall`` of their ``k`` nearest.
+
+    Each task compares its vectors with all of these queries and sends the nearest, with the ratio at
+    which the query reads the first list that holds them.
+    """
+    asked, own = _matrix(queries["embedding"]), queries["vec_id"].to_numpy()
+    apart = centroids.distances(centroids.lift_queries(asked))
+    ratios = (apart / centroids.floor(apart.min(1, keepdims=True))).T
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, needed = np.full((len(own), k), -np.inf, np.float32), np.ones((len(own), k), np.float32)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                points = _matrix(batch["embedding"])
+                scores = asked @ points.T
+                scores[own[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+                better = np.flatnonzero((scores > best.min(1, keepdims=True)).any(0))
+                if not len(better):
+                    continue
+                rows, lists = chosen_lists(centroids, centroids.lift(points[better]), s.border, s.beam // 8)
+                first = np.full((len(better), len(own)), np.inf, np.float32)
+                np.minimum.at(first, rows, ratios[lists])
+                scores, first = np.concatenate([best, scores[:, better]], 1), np.concatenate([needed, first.T], 1)
+                order = np.argsort(-scores, 1)[:, :k]
+                best, needed = np.take_along_axis(scores, order, 1), np.take_along_axis(first, order, 1)
+        query, at = np.nonzero(best > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (query, best[query, at], needed[query, at])], ["query", "score", "ratio"])
+
+    found = vectors.mapInArrow(compare, "query long, score float, ratio float")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "ratio"))
+    nearest = found.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return (nearest.agg(F.percentile("ratio", F.lit(s.recall))).first()[0] or 1.0) * (1 + 1e-5)
+
+
 #: Findings that a task gathers before it reduces them to the nearest ones.
 GATHERED = 1_000_000
 
@@ -188,6 +248,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centroids = fit_centroids(_matrix(sample["embedding"]), length, min(-(-number // s.list_size), s.max_lists), s)
+    queries = sound.filter(F.col("vec_id") % every == 0)
+    trials = queries.orderBy(F.xxhash64("vec_id")).limit(s.trials).toArrow()
+    reach = measure_reach(sound, trials, centroids, k, s) if trials.num_rows else 1.0
 
     def deal(queries: bool):
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,9 +259,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
                     batch = whole.slice(at, 512)
                     points = _matrix(batch["embedding"])
                     if queries:
-                        scale = length / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-                        lifted = np.column_stack([points * scale, np.zeros(len(points))]).astype(np.float32)
-                        rows, lists = chosen_lists(centroids, lifted, s.reach, s.beam)
+                        rows, lists = chosen_lists(centroids, centroids.lift_queries(points), reach, s.beam)
                     else:
                         rows, lists = chosen_lists(centroids, centroids.lift(points), s.border, s.beam // 8)
                     yield pa.RecordBatch.from_arrays(
@@ -208,7 +269,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20, settings:
 
     schema = "list int, vec_id long, embedding array<float>"
     postings = sound.mapInArrow(deal(False), schema)
-    probes = sound.filter(F.col("vec_id") % every == 0).mapInArrow(deal(True), schema)
+    probes = queries.mapInArrow(deal(True), schema)
     # Lists and their queries are cut into blocks, and each pair of blocks is one task's work.
     both = postings.withColumn("query", F.lit(False)).unionByName(probes.withColumn("query", F.lit(True))).checkpoint()
     sizes = both.groupBy("list").agg(*(F.ceil(F.greatest(F.count_if(c), F.lit(1)) / s.block).cast("int").alias(n)
