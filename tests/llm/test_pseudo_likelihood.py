@@ -39,6 +39,16 @@ def test_training_learns_order(spark):
     assert ordered > mixed + 100
 
 
+def test_every_word_is_learned_from(spark):
+    docs = documents(spark, [" ".join(f"{a}{b}" for a in "abcdef" for b in "vwxyz")])
+    start = WindowModel.start(count_buckets(docs))
+    before = start.context.copy()
+    changed = (train(docs, start).context != before).any(2)
+    classes = start.classes[word_buckets(TextBlock(pa.array([docs.first().text])))[0]]
+    for k, offset in enumerate(OFFSETS):  # a masked word changes the weights of all words around it
+        assert changed[k][classes[max(offset, 0):len(classes) + min(offset, 0)]].all()
+
+
 def test_odd_rows(spark):
     rows = {r.doc_id: r for r in score_documents(odd_documents(spark)).collect()}
     assert all(rows[i].log_likelihood == 0 and rows[i].mean_log_likelihood is None for i in (0, 1, 2))

@@ -134,8 +134,11 @@ class WindowModel:
         return np.diff(first), total[first[1:]] - total[first[:-1]]
 
 
-def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 8, batch: int = 256, rate: float = 0.5) -> WindowModel:
-    """Train on every ``every``-th word of each document, another set of words in each round."""
+def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 2, batch: int = 256, rate: float = 0.5) -> WindowModel:
+    """Train on every ``every``-th word of each document, another set of words in each round.
+
+    After ``every`` rounds each word of the corpus has been masked once.
+    """
     for turn in range(rounds):
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn) -> Iterator[pa.RecordBatch]:
             own = WindowModel(model.classes, model.shares, *(w.copy() for w in model.weights()))
