@@ -61,6 +61,15 @@ def test_verdicts_follow_the_labels(spark, data_dir):
     assert rows[rows.quality == 1].kept.mean() > 0.98 and rows[rows.quality == 0].kept.mean() < 0.1
 
 
+def test_a_very_long_clean_text_is_kept(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("doc_id", "text")
+    random = np.random.default_rng(6)  # a made-up text of 300,000 words from a vocabulary of 30,000
+    words = np.array(["".join(w) for w in random.choice(list("abcdefghijklmnoprstuvw"), (30_000, 6))])
+    text = " ".join([*words[:9], *random.choice(words, 300_000), *words[:9]])  # any book says something twice
+    book = spark.createDataFrame([(-1, text)], "doc_id long, text string")
+    assert quality_verdicts(docs.unionByName(book)).filter("doc_id = -1").first().kept
+
+
 def test_scores_follow_held_out_labels(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -52,6 +52,9 @@ RULES: dict[str, Callable[[], tuple[Column, Column]]] = {
 #: Share of good texts that a rule is expected to object to.
 OBJECTS_TO_GOOD = 0.01
 
+#: Distinct words are counted in windows of so many words, as their share of a whole text falls with its length.
+VOCABULARY_WINDOW = 1000
+
 
 def _repeats(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur more than once in their row, and which of them repeat an earlier one."""
@@ -69,8 +72,9 @@ def text_counts(docs: DataFrame, width: int = 5) -> DataFrame:
 
     Words are runs of characters other than blanks and the controls 0x09 to 0x0D.
     ``n_repeat_words`` counts words inside runs of ``width`` words that occur at least twice
-    in the text; ``n_dup_lines`` lines with a word that equal an earlier line.  A null text
-    counts as empty.
+    in the text; ``n_dup_lines`` lines with a word that equal an earlier line;
+    ``n_distinct_words`` the distinct words of each window of ``VOCABULARY_WINDOW`` words, summed over
+    the text.  A null text counts as empty.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in text_blocks(batches):
@@ -79,7 +83,8 @@ def text_counts(docs: DataFrame, width: int = 5) -> DataFrame:
             n_words = np.diff(first)
             of_word = np.repeat(rows, n_words)
             words = block.hash(starts, ends)
-            distinct = n_words - np.bincount(of_word, _repeats(of_word, words)[1], len(rows)).astype(np.int64)
+            window = np.cumsum((np.arange(len(words)) - first[of_word]) % VOCABULARY_WINDOW == 0)
+            distinct = n_words - np.bincount(of_word, _repeats(window, words)[1], len(rows)).astype(np.int64)
 
             runs, at = shingle_hashes(words, first, width)
             again = at[_repeats(of_word[at], runs)[0]]
