@@ -49,6 +49,15 @@ def test_every_word_is_learned_from(spark):
         assert changed[k][classes[max(offset, 0):len(classes) + min(offset, 0)]].all()
 
 
+def test_rare_words_do_not_score_like_others_of_their_bucket(spark):
+    words = [f"w{i}ing" for i in range(3000)]
+    buckets = word_buckets(TextBlock(pa.array([" ".join(words)])))[0].tolist()
+    common, rare = next((words[buckets.index(b)], w) for w, b in zip(words, buckets) if words[buckets.index(b)] != w)
+    texts = [f"they saw {common} here"] * 200 + [f"they saw {rare} here"]
+    found = {r.doc_id: r.log_likelihood for r in score_documents(documents(spark, texts)).collect()}
+    assert len(found) == 201 and found[0] > found[200] + 3
+
+
 def test_odd_rows(spark):
     rows = {r.doc_id: r for r in score_documents(odd_documents(spark)).collect()}
     assert all(rows[i].log_likelihood == 0 and rows[i].mean_log_likelihood is None for i in (0, 1, 2))

@@ -2,9 +2,12 @@
 
 Words are hashed into buckets.  The commonest buckets are classes of their own, all others
 share a class with the words that end alike.  A small network reads the classes of the two
-words before and the two after a masked word and predicts its class; word counts of the
-whole corpus give the bucket's share of its class.  The logarithms of these probabilities,
-summed over all words of a document, are its score.
+words before and the two after a masked word and predicts its class.  Counts of whole words
+over the corpus give the word's share of its class after the class that stands before it.  The
+logarithms of these probabilities, summed over all words of a document, are its score.
+
+Word counts grow with the corpus, so they stay a distributed table.  Documents are dealt to
+parts of bounded size, and each part gets the counts of the words that occur in it.
 
 All of the corpus takes part.  Counts are summed over every word, and every task trains a
 copy of the network on masked words from each of its documents; the copies are averaged in
@@ -13,12 +16,13 @@ Spark, which a further round starts from.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import TextBlock, mix, small_batches, text_blocks
@@ -34,31 +38,42 @@ EDGE = CLASSES
 #: Words scored at once, so that the answers for all classes fit a core's cache.
 STEP = 4096
 
+#: About how many words the documents of a part have.
+PART_WORDS = 1_000_000
+
+#: How many words the share in the class at large weighs against the share after a certain class.
+STRENGTH = 100
+
 
-def word_buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word, and for each text the index of its first word."""
+def word_buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every word, for each text the index of its first word, and the hashes of whole words."""
     starts, ends, first = block.words()
     endings = block.hash(np.maximum(ends - 2, starts), ends) % np.uint64(ENDINGS)
-    inside = block.hash(starts, ends) % np.uint64(BUCKETS)
-    return (endings * np.uint64(BUCKETS) + inside).astype(np.int64), first
+    words = block.hash(starts, ends)
+    return (endings * np.uint64(BUCKETS) + words % np.uint64(BUCKETS)).astype(np.int64), first, words
 
 
-def count_buckets(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in the corpus.  Each task sends its own totals once."""
+def count_numbers(docs: DataFrame, numbers: Callable[[TextBlock], np.ndarray], size: int) -> np.ndarray:
+    """How often each number below ``size`` occurs in the corpus.  Each task sends its own totals once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ENDINGS * BUCKETS, np.int64)
+        total = np.zeros(size, np.int64)
         for _, block in text_blocks(batches):
-            total += np.bincount(word_buckets(block)[0], minlength=len(total))
+            total += np.bincount(numbers(block), minlength=size)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["number", "n"])
 
-    out = np.zeros(ENDINGS * BUCKETS, np.int64)
-    counted = small_batches(docs.select("text")).mapInArrow(count, "bucket long, n long")
-    for row in counted.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        out[row["bucket"]] = row["n"]
+    out = np.zeros(size, np.int64)
+    counted = small_batches(docs.select("text")).mapInArrow(count, "number long, n long")
+    for row in counted.groupBy("number").agg(F.sum("n").alias("n")).collect():
+        out[row["number"]] = row["n"]
     return out
 
 
+def count_buckets(docs: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in the corpus."""
+    return count_numbers(docs, lambda block: word_buckets(block)[0], ENDINGS * BUCKETS)
+
+
 @dataclass
 class WindowModel:
     """``classes`` and ``shares`` (log share of its class) of each bucket, and the network's weights."""
@@ -121,9 +136,13 @@ class WindowModel:
             np.subtract.at(self.context[k], windows[k], rate * back)
 
     def score(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """Per text its number of words and the sum of their log-probabilities."""
-        buckets, first = word_buckets(block)
-        logs = self.shares[buckets].copy()
+        """Per text its number of words and the sum of their log-probabilities, with words told apart by bucket."""
+        buckets, first, _ = word_buckets(block)
+        return self.score_words(buckets, first, self.shares[buckets])
+
+    def score_words(self, buckets: np.ndarray, first: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same from each word's log share of its class."""
+        logs = shares.copy()
         if len(buckets):
             classes = self.classes[buckets]
             windows = self.windows(classes, first)
@@ -144,7 +163,7 @@ def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 2,
             own = WindowModel(model.classes, model.shares, *(w.copy() for w in model.weights()))
             words = 0
             for _, block in text_blocks(batches):
-                buckets, first = word_buckets(block)
+                buckets, first, _ = word_buckets(block)
                 if not len(buckets):
                     continue
                 classes = own.classes[buckets]
@@ -165,19 +184,99 @@ def train(docs: DataFrame, model: WindowModel, rounds: int = 2, every: int = 2,
     return model
 
 
+def after_class(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One number for the class of each word and the class before it."""
+    before = np.concatenate([[EDGE], classes[:-1]])[:len(classes)]
+    before[first[:-1][np.diff(first) > 0]] = EDGE
+    return classes * (CLASSES + 1) + before
+
+
+def word_uses(words: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """A key for each word together with the class before it."""
+    return mix(words + (cells % (CLASSES + 1) + 1).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
+
+
+def part_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches sorted by ``part``, cut where it changes."""
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        for a, b in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]):
+            if b > a:
+                yield int(parts[a]), batch.slice(a, b - a)
+
+
+def count_words(dealt: DataFrame, classes: np.ndarray) -> DataFrame:
+    """For each ``part`` the ``use`` keys in it, with corpus counts of the use and of the word.
+
+    A part sends each use once, so a common word has a row for each part and class before it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, []
+
+        def summed() -> pa.RecordBatch:
+            words, uses = (np.concatenate(c) for c in zip(*held))
+            uses, at, n = np.unique(uses, return_index=True, return_counts=True)
+            part = np.full(len(uses), current, np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in (part, words[at].view(np.int64), uses, n)], ["part", "word", "use", "n"])
+
+        for part, piece in part_runs(batches):
+            if part != current and held:
+                yield summed()
+                held = []
+            current = part
+            for _, block in text_blocks([piece]):
+                buckets, first, words = word_buckets(block)
+                held.append((words, word_uses(words, after_class(classes[buckets], first))))
+        if held:
+            yield summed()
+
+    texts = dealt.select("part", "text").repartition("part").sortWithinPartitions("part")
+    uses = small_batches(texts).mapInArrow(count, "part int, word long, use long, n long").repartition("word")
+    return uses.select("part", "use", F.sum("n").over(Window.partitionBy("word", "use")).alias("n_use"),
+                       F.sum("n").over(Window.partitionBy("word")).alias("n_word"))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``n_words``, ``log_likelihood`` (a sum over all words) and ``mean_log_likelihood``.
 
     A text without words, null ones included, has a sum of 0 and no mean.
     """
-    model = train(docs, WindowModel.start(count_buckets(docs)))
+    counts = count_buckets(docs)
+    model = train(docs, WindowModel.start(counts))
+    classes = model.classes
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in text_blocks(batches):
-            words, total = model.score(block)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(words), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
+    def cells(block: TextBlock) -> np.ndarray:
+        buckets, first, _ = word_buckets(block)
+        return after_class(classes[buckets], first)
 
+    after = count_numbers(docs, cells, CLASSES * (CLASSES + 1))
+    sizes = after.reshape(CLASSES, -1).sum(1)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(counts.sum()) // PART_WORDS + 1)).cast("int")
+    dealt = docs.select("doc_id", "text", part.alias("part"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, known = None, [], None
+        for part, piece in part_runs(batches):
+            if part != current:
+                current, held, known = part, [np.zeros((3, 0), np.int64)], None
+            counted = piece.filter(piece["use"].is_valid())
+            if counted.num_rows:  # a part's counts stand before its texts
+                held.append(np.stack([counted[c].to_numpy() for c in ("use", "n_use", "n_word")]))
+            texts = piece.filter(piece["use"].is_null())
+            if texts.num_rows and known is None:
+                known = np.concatenate(held, 1)
+                known, held = known[:, np.argsort(known[0])], []
+            for batch, block in text_blocks([texts]):
+                buckets, first, words = word_buckets(block)
+                own = classes[buckets]
+                cell = after_class(own, first)
+                _, n_use, n_word = known[:, np.searchsorted(known[0], word_uses(words, cell))]
+                shares = np.log((n_use + STRENGTH * n_word / sizes[own]) / (after[cell] + STRENGTH))
+                n, total = model.score_words(buckets, first, shares)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n), pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
+
+    both = dealt.unionByName(count_words(dealt, classes), allowMissingColumns=True)
+    tasks = both.repartition("part").sortWithinPartitions("part", F.col("use").isNull())
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = small_batches(docs.select("doc_id", "text")).mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = small_batches(tasks).mapInArrow(score, f"doc_id {kind}, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
