@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
@@ -49,11 +51,46 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 def _starts(table: pa.Table, keys: list[str]) -> list[int]:
     n, change = table.num_rows, None
-    for key in keys:
+    for key in keys if n > 1 else ():
         column = table[key]
         differs = pc.not_equal(column.slice(1), column.slice(0, n - 1))
         change = differs if change is None else pc.or_(change, differs)
-    return [0, *(i + 1 for i in pc.indices_nonzero(change).to_pylist())]
+    return [0, *(i + 1 for i in pc.indices_nonzero(change).to_pylist())] if n > 1 else [0]
+
+
+def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """From batches sorted by ``keys``, pieces with one key each; a key may come in several pieces."""
+    for batch in batches:
+        if batch.num_rows:
+            starts = _starts(pa.Table.from_batches([batch.select(keys)]), keys)
+            for a, b in pairwise([*starts, batch.num_rows]):
+                yield tuple(batch[k][a].as_py() for k in keys), batch.slice(a, b - a)
+
+
+def in_parts(docs: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal documents to parts of about ``part_bytes`` of text: adds the column ``part``.
+
+    The part follows from ``doc_id`` and ``text`` alone, so a document is in the same part whenever
+    the rows are read.  Copies of a text under different ids are spread.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // part_bytes + 1)).cast("int"))
+
+
+def corpus_totals(uses: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``total``, the sum of ``n`` over all parts with the same ``keys``.
+
+    ``uses`` has a row for each part and key in it.  However common a key is, it so has no more
+    than one row a part, which is a small share of all rows, and needs no splitting.
+    """
+    return uses.withColumn("total", F.sum("n").over(Window.partitionBy(*keys)))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to the shared work folder and read them again, which survives lost executors."""
+    path = f"{checkpoint_root(rows.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import (
-    bpe, language, mixing, ngram_join, pseudo_likelihood, quality_classifier, quality_rules, secret_scan, vector_search,
+    bpe, collocations, language, license_scan, mixing, ngram_join, pseudo_likelihood, quality_classifier, quality_rules, secret_scan,
+    vector_search,
 )
 
 
@@ -62,3 +63,13 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies of every document, and how many near copies it has."""
     return ngram_join.similarity_classes(table(spark, root, "documents"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names, and where its plain notices stand."""
+    return license_scan.license_labels(table(spark, root, "documents"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, of two to five words."""
+    return collocations.collocations(table(spark, root, "documents"))

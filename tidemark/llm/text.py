@@ -84,7 +84,6 @@ class TextBlock:
         held = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
         self.data = held[bounds[0]:bounds[-1]]
         self.bounds = bounds - bounds[0]
-        self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -114,13 +113,30 @@ class TextBlock:
         return self.segments(~IS_SPACE[self.data])
 
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of byte ranges; equal ranges have equal hashes wherever they stand."""
-        n = len(self.data)
-        up, down = _power_table(n + 1)
-        if self._sums is None:
-            self._sums = np.zeros(n + 1, np.uint64)
-            np.cumsum((self.data + np.uint64(1)) * up[:n], out=self._sums[1:])
-        return mix((self._sums[ends] - self._sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        """64-bit hashes of byte ranges; equal ranges have equal hashes wherever they stand.
+
+        ``starts`` must ascend.  Ranges are taken in runs of some hundred kilobytes, so a long
+        text needs little more memory than its bytes.
+        """
+        out, at = np.empty(len(starts), np.uint64), 0
+        while at < len(starts):
+            low = starts[at]
+            to = max(at + 1, int(np.searchsorted(starts, low + BLOCK_BYTES)))
+            data = self.data[low:ends[at:to].max()]
+            up, down = _power_table(len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data + np.uint64(1)) * up[:-1], out=sums[1:])
+            a, b = starts[at:to] - low, ends[at:to] - low
+            out[at:to] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
+            at = to
+        return out
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The byte ranges as strings."""
+        sizes = ends - starts
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)]
+        return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
