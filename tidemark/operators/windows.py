@@ -46,3 +46,36 @@ def pct_change_window(df: DataFrame, key: str, order: str, price: str, horizons=
 
 def _pct(new, base):
     return rounded_ratio(price_units(new) - price_units(base), price_units(base), 4, 100).try_cast("decimal(18,4)")
+
+
+def return_index(silver: DataFrame) -> DataFrame:
+    """Per symbol, an index that starts at 100 and follows the log returns, with its running peak.
+
+    A series is cut by year.  Each piece is summed and searched for its peak on its own, what came
+    before a piece follows from one row for each earlier one, and both are put together.  So a
+    long series is worked on by many tasks.  Sums are exact decimals.  A missing return leaves the
+    index level, and of equal peaks the earliest date counts.
+    """
+    change = F.coalesce("log_return", F.lit(0)).cast("decimal(18,8)")
+    rows = silver.select("symbol", "trade_date", F.year("trade_date").alias("_piece"), change.alias("_change"))
+    within = Window.partitionBy("symbol", "_piece").orderBy("trade_date")
+    level_type = "decimal(28,8)"  # leaves room for a digit more in a sum of two
+
+    def peak(level):
+        return F.struct(level.cast(level_type).alias("level"), (-F.unix_date("trade_date")).alias("day"))
+
+    def shifted(best, by):
+        return F.struct((best.level + by).cast(level_type).alias("level"), best.day.alias("day"))
+
+    rows = rows.withColumn("_sum", F.sum("_change").over(within).cast(level_type))
+    rows = rows.withColumn("_best", F.max(peak(F.col("_sum"))).over(within))
+    pieces = rows.groupBy("symbol", "_piece").agg(F.sum("_change").alias("_total"), F.max("_best").alias("_piece_best"))
+    before = Window.partitionBy("symbol").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_start", F.coalesce(F.sum("_total").over(before).cast(level_type), F.lit(0).cast(level_type)))
+    pieces = pieces.withColumn("_earlier", F.max(shifted(F.col("_piece_best"), F.col("_start"))).over(before))
+    whole = rows.join(pieces.select("symbol", "_piece", "_start", "_earlier"), ["symbol", "_piece"])
+    top = F.greatest(shifted(F.col("_best"), F.col("_start")), F.col("_earlier"))  # skips NULL in a first piece
+    whole = whole.withColumn("_top", top)
+    return whole.select(
+        "symbol", "trade_date", (100 * F.exp((F.col("_start") + F.col("_sum")).cast("double"))).alias("return_index"),
+        (100 * F.exp(F.col("_top.level").cast("double"))).alias("peak_index"), F.date_from_unix_date(-F.col("_top.day")).alias("peak_date"))

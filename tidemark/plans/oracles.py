@@ -16,6 +16,8 @@ ORACLE_SQL = {
     "unknown_ticker_rejects": prices_sql.UNKNOWN_TICKER_REJECTS_SQL,
     "snapshot_replacements": prices_sql.SNAPSHOT_REPLACEMENTS_SQL,
     "price_revision_audit": prices_sql.PRICE_REVISION_AUDIT_SQL,
+    "subsector_daily_returns": prices_sql.SUBSECTOR_DAILY_RETURNS_SQL,
+    "price_return_index": prices_sql.PRICE_RETURN_INDEX_SQL,
     "resolve_date_keys": prices_sql.RESOLVE_DATE_KEYS_SQL,
     "oil_records_typed": oil_sql.OIL_RECORDS_TYPED_SQL,
     "oil_fact": oil_sql.OIL_FACT_SQL,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import calendar, prices
+from tidemark.operators import calendar, dimensions, history, prices, windows
 from tidemark.plans import inputs
 from tidemark.plans.price_jobs import (GOLD_TABLE, SILVER_TABLE, LakePaths, apply_to_gold, apply_to_silver,
                                        price_refresh_job, release, silver_view, symbol_report)
@@ -168,3 +168,15 @@ def read_gold_days(spark: SparkSession, root: str, dates=None, date=None, start=
             gone = skipped_days(spark, picked, "trade_date", start=start, end=end)
         skipped.extend(str(r[0]) for r in gone.orderBy("trade_date").collect())
     return picked.select("price_sk", "ticker_sk", "trade_date", "close", "adj_close", "log_return")
+
+
+def subsector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log return of each subsector and day, every instrument in the subsector it belonged to that day."""
+    lk = inputs.lake(spark, root)
+    versions = dimensions.scd2_apply(inputs.ticker_dim(spark, root), lk.instrument_changes)
+    return history.group_returns(inputs.silver(spark, root), versions)
+
+
+def price_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """A return index per symbol with its running peak, for charts over splits and rebased prices."""
+    return windows.return_index(inputs.silver(spark, root))

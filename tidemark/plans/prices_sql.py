@@ -174,3 +174,49 @@ FROM span s"""
 
 
 PRICE_CALENDAR_GAPS_SQL = price_calendar_gaps_sql()
+
+# History of the ticker dimension: changes that repeat the version before are dropped, one after another.
+TICKER_VERSIONS_CTE = """
+live AS (SELECT DISTINCT ticker FROM instruments WHERE valid_to IS NULL),
+feed AS (SELECT DISTINCT change_id, ticker, changed_at, company_name, sector, subsector, country, exchange
+         FROM instrument_changes WHERE ticker IN (SELECT ticker FROM live)),
+points AS (
+  SELECT ticker, valid_from, NULL AS change_id, ticker_sk, subsector, (company_name, sector, subsector, country, exchange) AS attributes
+  FROM instruments WHERE ticker IN (SELECT ticker FROM live)
+  UNION ALL SELECT ticker, changed_at, change_id, NULL, subsector, (company_name, sector, subsector, country, exchange) FROM feed
+),
+marked AS (
+  SELECT *, lag(attributes) OVER w AS previous, lag(ticker) OVER w IS NOT NULL AS follows FROM points
+  WINDOW w AS (PARTITION BY ticker ORDER BY valid_from NULLS FIRST, change_id NULLS FIRST)
+),
+versions AS (
+  SELECT ticker, valid_from, lead(valid_from) OVER (PARTITION BY ticker ORDER BY valid_from NULLS FIRST, change_id NULLS FIRST) AS valid_to,
+         coalesce(ticker_sk, 1000000000 + change_id) AS ticker_sk, subsector
+  FROM marked WHERE NOT (ticker_sk IS NULL AND follows AND attributes IS NOT DISTINCT FROM previous)
+  UNION ALL SELECT ticker, valid_from, valid_to, ticker_sk, subsector FROM instruments WHERE ticker NOT IN (SELECT ticker FROM live)
+)"""
+
+SUBSECTOR_DAILY_RETURNS_SQL = f"""WITH {SILVER_CTE}, {TICKER_VERSIONS_CTE},
+matched AS (
+  SELECT s.trade_date, s.log_return, v.subsector,
+         row_number() OVER (PARTITION BY s.symbol, s.trade_date ORDER BY v.valid_from DESC NULLS LAST, v.ticker_sk DESC) AS rn
+  FROM silver s JOIN versions v ON v.ticker = s.symbol
+   AND (v.valid_from IS NULL OR v.valid_from <= CAST(s.trade_date AS TIMESTAMP)::TIMESTAMPTZ)
+   AND (v.valid_to IS NULL OR v.valid_to > CAST(s.trade_date AS TIMESTAMP)::TIMESTAMPTZ)
+),
+sums AS (
+  SELECT trade_date, subsector, count(*) AS members, count(log_return) AS returns, CAST(sum(log_return) * 100000000 AS HUGEINT) AS units
+  FROM matched WHERE rn = 1 GROUP BY trade_date, subsector
+)
+SELECT trade_date, subsector, members, returns,
+       CASE WHEN returns > 0 THEN CAST(sign(units) * ((2 * abs(units) + returns) // (2 * returns)) AS DECIMAL(28, 0)) / 100000000 END::DECIMAL(18, 8) AS mean_return
+FROM sums"""
+
+PRICE_RETURN_INDEX_SQL = f"""WITH {SILVER_CTE},
+levels AS (
+  SELECT symbol, trade_date, sum(coalesce(log_return, 0)) OVER (PARTITION BY symbol ORDER BY trade_date) AS level FROM silver
+),
+peaks AS (SELECT *, max(level) OVER (PARTITION BY symbol ORDER BY trade_date) AS peak FROM levels)
+SELECT symbol, trade_date, 100 * exp(CAST(level AS DOUBLE)) AS return_index, 100 * exp(CAST(peak AS DOUBLE)) AS peak_index,
+       min(trade_date) OVER (PARTITION BY symbol, peak ORDER BY trade_date) AS peak_date
+FROM peaks"""
