@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions.columns import rounded_ratio
@@ -41,7 +43,7 @@ def group_returns(silver: DataFrame, versions: DataFrame, by: str = "subsector")
     valid = in_force_by_day(versions.select("ticker", "valid_from", "valid_to", "ticker_sk", by), silver.select("trade_date"),
                             "ticker", ["valid_from", "ticker_sk"])
     rows = silver.select(F.col("symbol").alias("ticker"), "trade_date", "log_return").join(valid.select("ticker", "trade_date", by), ["ticker", "trade_date"])
-    units = F.sum(F.col("log_return") * 100_000_000)
+    units = rounded_ratio(F.sum(F.col("log_return") * 100_000_000), F.count("log_return"), 0).cast("decimal(18,0)")
     return rows.groupBy("trade_date", by).agg(
         F.count("*").alias("members"), F.count("log_return").alias("returns"),
-        rounded_ratio(units, F.count("log_return") * 100_000_000, 8).cast("decimal(18,8)").alias("mean_return"))
+        (units * F.lit(Decimal("0.00000001"))).cast("decimal(18,8)").alias("mean_return"))
