@@ -1,8 +1,6 @@
 """A run that stops while it replaces partitions loses nothing, and failures reach the caller."""
 
 import datetime as dt
-import pathlib
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,19 +21,17 @@ class Stopped(RuntimeError):
 
 @pytest.fixture
 def stop_in(monkeypatch):
-    """Make the next replacement below a folder stop after the old partitions are gone."""
+    """Make the next write below a folder stop when its files are written but not yet the table's."""
     def arm(folder):
-        replace = tables.replace_partitions
+        publish = tables.publish
 
-        def stopping(spark, staged, path, columns, *rest):
+        def stopping(spark, path, version):
             if not path.endswith(folder):
-                return replace(spark, staged, path, columns, *rest)
-            for row in spark.read.parquet(staged).select(*columns).distinct().collect():
-                shutil.rmtree(pathlib.Path(path, *(f"{c}={row[c]}" for c in columns)), ignore_errors=True)
-            monkeypatch.setattr(tables, "replace_partitions", replace)
+                return publish(spark, path, version)
+            monkeypatch.setattr(tables, "publish", publish)
             raise Stopped
 
-        monkeypatch.setattr(tables, "replace_partitions", stopping)
+        monkeypatch.setattr(tables, "publish", stopping)
     return arm
 
 
@@ -52,11 +48,13 @@ def test_prices_survive_a_stop(spark, tmp_path, stop_in, folder):
     whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
     for root in (whole, stopped):
         price_refresh_job(spark, first, inst, root, raise_on_failure=False)
+    before = stored(spark, f"{stopped}/{folder}")
     stop_in(folder)
     with pytest.raises(Stopped):
         rows(stopped)
+    assert stored(spark, f"{stopped}/{folder}") == before  # readers still see the old table, and all of it
     assert len(rows(whole)) == 13 and rows(stopped) == rows(whole)
-    assert spark.read.parquet(LakePaths(stopped).silver).count() == 13
+    assert tables.read_table(spark, LakePaths(stopped).silver).count() == 13
 
 
 def test_events_survive_a_stop(spark, tmp_path, stop_in):
@@ -74,13 +72,69 @@ def test_events_survive_a_stop(spark, tmp_path, stop_in):
     assert [r.event_count for r in event_stream.read_fact(spark, root, *days).orderBy("event_date").collect()] == [2, 0]
 
 
-def test_unfinished_staging_is_ignored(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["silver", "gold"])
+def test_stored_months_survive_a_stop_and_a_run_over_others(spark, tmp_path, stop_in, folder):
+    root = str(tmp_path / "lake")
+    days = {m: spark.createDataFrame([doc(m, f"2025-0{m}-13", [ev(f"2025-0{m}-13", "sanctions", 4)])], schemas.EVENT_DAYS) for m in (1, 3)}
+    event_jobs.transform_job(spark, days[1], root, "2025-01-01", "2025-01-31")
+    before = stored(spark, f"{root}/{folder}")
+    stop_in(folder)
+    with pytest.raises(Stopped):
+        event_jobs.transform_job(spark, days[1], root, "2025-01-01", "2025-01-31")
+    event_jobs.transform_job(spark, days[3], root, "2025-03-01", "2025-03-31")
+    after = stored(spark, f"{root}/{folder}")
+    assert before and set(before) < set(after) and len(after) == len(before) + (1 if folder == "silver" else 31)
+
+
+def stored(spark, path):
+    return sorted(map(str, tables.read_table(spark, path).drop("ingest_timestamp").collect()))
+
+
+def test_partitions_are_replaced_emptied_or_kept(spark, tmp_path):
+    path = str(tmp_path / "t")
+
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, day date, v int")
+
+    def now():
+        return sorted((r.k, r.day.day, r.v) for r in tables.read_table(spark, path).collect())
+
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    assert tables.read_table(spark, path) is None
+    tables.write_partitions(rows(("a b/c%", d1, 1), ("a b/c%", d2, 2), ("x", d1, 3)), path, ["k", "day"])
+    held = tables.read_table(spark, path)
+    tables.write_partitions(rows(("a b/c%", d1, 4), ("a b/c%", d1, 5)), path, ["k", "day"])
+    assert now() == [("a b/c%", 1, 4), ("a b/c%", 1, 5), ("a b/c%", 2, 2), ("x", 1, 3)]
+    assert held.count() == 3 and {r.v for r in held.collect()} == {1, 2, 3}  # a reader keeps what it started with
+    tables.write_partitions(rows(("y", d2, 6)), path, ["k", "day"], emptied=[("x", d1), ("gone", d1)])
+    assert now() == [("a b/c%", 1, 4), ("a b/c%", 1, 5), ("a b/c%", 2, 2), ("y", 2, 6)]
+    tables.write_partitions(rows(), path, ["k", "day"], emptied=[("a b/c%", d1), ("a b/c%", d2), ("y", d2)])
+    empty = tables.read_table(spark, path)
+    assert empty.collect() == [] and empty.columns == ["k", "day", "v"]
+
+
+def test_second_writer_of_a_version_fails(spark, tmp_path):
     path = str(tmp_path / "t")
     tables.write_partitions(spark.createDataFrame([(1, 1)], "k int, v int"), path, ["k"])
-    half = pathlib.Path(path, tables.STAGED, "k", "half")
-    half.mkdir(parents=True)
-    (half / "part-0.parquet").write_text("not finished")
-    assert tables.finish_writes(spark, path) == 0 and tables.stored_table(spark, path).count() == 1
+    version = tables.current_version(spark, path)
+    with pytest.raises(tables.ConcurrentWriteError):
+        tables.publish(spark, path, version)
+    assert tables.read_table(spark, path).count() == 1
+
+
+def test_months_are_rebuilt(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    days = spark.createDataFrame([doc(1, "2025-01-13", [ev("2025-01-13", "sanctions", 4), ev("never", "sanctions", 2)]),
+                                  doc(2, "2025-03-02", [ev("2025-02-27", "sanctions", 3)])], schemas.EVENT_DAYS)
+    months = [(2025, 1), (2025, 2), (2025, 3)]
+
+    def rebuild(some, *asked):
+        return [tuple(r) for r in event_jobs.rebuild_silver_months(spark, some, path, list(asked)).orderBy("month").collect()]
+
+    assert rebuild(days, *months) == [(2025, 1, 0, 2, 1, 1), (2025, 2, 0, 0, 0, 0), (2025, 3, 0, 1, 1, 0)]
+    assert rebuild(days, *months) == [(2025, 1, 1, 2, 1, 1), (2025, 2, 0, 0, 0, 0), (2025, 3, 1, 1, 1, 0)]
+    assert rebuild(days.filter("doc_id = 2"), (2025, 1)) == [(2025, 1, 1, 0, 0, 0)]
+    assert [r.month for r in tables.read_table(spark, path).collect()] == [3]
 
 
 def reply(i, text, week="2025-01-01"):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import merge, prices
 from tidemark.plans.price_jobs import LakePaths, price_refresh_job
+from tidemark.sources.tables import read_table
 
 NAN = float("nan")
 
@@ -112,7 +113,7 @@ def test_refresh_is_rerunnable_and_keeps_other_symbols(spark, tmp_path):
     fact2, _ = price_refresh_job(spark, only_xom, inst, root, raise_on_failure=False)
     rows2 = sorted(tuple(r) for r in fact2.drop("ingest_timestamp").collect())
     assert rows1 == rows2 and len(rows2) == 12
-    gold = spark.read.parquet(LakePaths(root).gold)
+    gold = read_table(spark, LakePaths(root).gold)
     assert gold.select("ticker_sk").distinct().count() == 2
 
 
@@ -125,7 +126,7 @@ def test_refresh_reports_and_raises_after_writing(spark, tmp_path):
         price_refresh_job(spark, df, inst, str(tmp_path / "lake"))
     status = {r.symbol: r.status for r in err.value.report.collect()}
     assert status == {"XOM": "no_rows", "NEW": "unknown_ticker"}
-    assert spark.read.parquet(str(tmp_path / "lake" / "fact")).count() == 6
+    assert read_table(spark, str(tmp_path / "lake" / "fact")).count() == 6
 
 
 def test_upsert_and_insert_if_absent(spark):

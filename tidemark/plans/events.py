@@ -84,7 +84,7 @@ def event_silver(spark: SparkSession, root: str, lake_root: str | None = None, r
         silver = events.silver_events(ev)
         if report is not None:
             report.extend(r.asDict() for r in event_jobs.silver_month_report(ev).orderBy("year", "month").collect())
-        event_jobs.write_silver_months(spark, silver, path, months)
+        event_jobs.write_silver_months(silver, path, months)
     finally:
         ev.unpersist()
     return read_table(spark, path, silver.schema).select(*silver.columns)

@@ -1,25 +1,80 @@
-"""Refined-table I/O: partitioned Parquet with touched-partition rewrites, bronze JSON, exports."""
+"""Table I/O: versioned tables that change partition by partition, landed JSON documents, exports."""
 
 from __future__ import annotations
 
+import json
+import posixpath
 import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """Read a Parquet table, or ``None`` when nothing has been written there yet."""
+#: Where a table keeps its versions and the files that they name.
+VERSIONS, DATA, RUN = "_versions", "data", "_run"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published a version of the table first; nothing of this write can be seen."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: the folders below ``data`` that belong to it, and how to read them.
+
+    A folder is all that one run wrote, or a single partition of it.
+    """
+
+    number: int
+    schema: str
+    form: str
+    folders: tuple[str, ...]
+
+
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The newest version, or ``None`` where nothing has been written yet."""
+    fs, folder = _hadoop_path(spark, f"{path}/{VERSIONS}")
+    names = [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+    number = max((int(x) for x in names if x.isdigit()), default=None)
+    if number is None:
+        return None
+    stream = fs.open(_hadoop_path(spark, f"{path}/{VERSIONS}/{number:012d}")[1])
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.option("basePath", path).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+        head, *folders = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+    return Version(number, folders=tuple(folders), **json.loads(head))
+
+
+def publish(spark: SparkSession, path: str, version: Version) -> None:
+    """Make a version the current one.  Readers see it as soon as its one small file has its name."""
+    head = json.dumps({"schema": version.schema, "form": version.form})
+    fs, draft = _hadoop_path(spark, f"{path}/{VERSIONS}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray("\n".join([head, *version.folders]).encode()))
+    stream.close()
+    target = _hadoop_path(spark, f"{path}/{VERSIONS}/{version.number:012d}")[1]
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise ConcurrentWriteError(f"version {version.number} of {path} exists already")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read a table as its newest version has it, or ``None`` when nothing has been written there yet.
+
+    A version's files are never changed or removed, so a reader keeps the state that it started with.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        return None
+    schema = schema or StructType.fromJson(json.loads(version.schema))
+    if not version.folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema).option("basePath", f"{path}/{DATA}").format(version.form)
+    return reader.load([f"{path}/{DATA}/{x}" for x in version.folders]).select(*schema.fieldNames())
 
 
 def write_tasks(spark: SparkSession) -> int:
@@ -33,45 +88,41 @@ def write_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle)
 
 
-STAGED = "_staged"
-
+def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=(), split_by: str | None = None, splits: int = 1,
+                     emptied: Iterable[tuple] = (), form: str = "parquet") -> None:
+    """Replace exactly the partitions that ``df`` has rows for, and those named in ``emptied``.
 
-def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=(), split_by: str | None = None,
-                     splits: int = 1) -> None:
-    """Rewrite exactly the partitions present in ``df``; others are untouched.
+    ``emptied`` lists partitions by their values; one without rows in ``df`` ends empty.  All others stay
+    as they are.  A partition is written by one task as one sorted file, or by ``splits`` tasks,
+    which share its rows by a hash of ``split_by``.
 
-    A partition is written by one task as one sorted file, or by ``splits`` tasks, which share
-    its rows by a hash of ``split_by``.
-
-    Replacing a partition removes its old files before the new ones are in place.  So where the table
-    exists, the new rows are first written in full to a staging folder inside it, which readers
-    skip.  If the run stops while partitions are replaced, the next writer finishes the work from
-    there (see :func:`stored_table`), and rows of earlier runs are never lost.
+    The new files go to a folder of their own.  Then one small file names the folders that make up
+    the new version (see :func:`publish`).  A run that stops before that has changed nothing, and a
+    reader sees all of a write or none of it.  Files of older versions stay on disk.
     """
     spark, columns = df.sparkSession, list(partition_cols)
-    fs, table = _hadoop_path(spark, path)
-    if not fs.exists(table):
-        _write_partitions(df, path, columns, sort_cols, split_by, splits)
-        return
-    staged = f"{path}/{STAGED}/{','.join(columns)}/{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    replace_partitions(spark, staged, path, columns, sort_cols, split_by, splits)
-    fs.delete(_hadoop_path(spark, staged)[1], True)
-
-
-def replace_partitions(spark: SparkSession, staged: str, path: str, columns: list[str], sort_cols=(),
-                       split_by: str | None = None, splits: int = 1) -> None:
-    """Replace the table's partitions that occur in the staged rows.  Can be repeated."""
-    _write_partitions(spark.read.parquet(staged), path, columns, sort_cols, split_by, splits)
-
-
-def _write_partitions(df: DataFrame, path: str, columns: list[str], sort_cols=(), split_by: str | None = None,
-                      splits: int = 1) -> None:
+    before = current_version(spark, path)
+    run = f"{RUN}=r{uuid.uuid4().hex}"
     share = [F.pmod(F.xxhash64(split_by), F.lit(splits))] if split_by and splits > 1 else []
-    (df.repartition(write_tasks(df.sparkSession), *columns, *share)
-       .sortWithinPartitions(*columns, *sort_cols)
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*columns).parquet(path))
+    (df.repartition(write_tasks(spark), *columns, *share).sortWithinPartitions(*columns, *sort_cols)
+       .write.partitionBy(*columns).format(form).save(f"{path}/{DATA}/{run}"))
+
+    def partitions(folder: str) -> dict[tuple[str, ...], str]:
+        """The values of the partitions in a folder, and where each is."""
+        found = {folder}
+        if "/" not in folder:  # all of a run
+            files = spark.read.schema(df.schema).format(form).load(f"{path}/{DATA}/{folder}").inputFiles()
+            found = {posixpath.dirname(unquote(x)).split(f"/{DATA}/", 1)[1] for x in files}
+        return {tuple(unquote(level.split("=", 1)[1]) for level in x.split("/")[1:]): x for x in found}
+
+    new = partitions(run)
+    gone = new.keys() | {tuple(map(str, values)) for values in emptied}
+    kept = []
+    for folder in before.folders if before else ():
+        own = partitions(folder)
+        left = [x for values, x in own.items() if values not in gone]
+        kept += [folder] if len(left) == len(own) else sorted(left)
+    publish(spark, path, Version(before.number + 1 if before else 1, df.schema.json(), form, (*kept, *([run] if new else []))))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -80,31 +131,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
 
 
-def finish_writes(spark: SparkSession, path: str) -> int:
-    """Finish the replacements that a stopped run had staged in full; returns how many.
-
-    A staging folder without Spark's success marker never touched the table and is ignored.
-    A table has one writer at a time.
-    """
-    fs, folder = _hadoop_path(spark, f"{path}/{STAGED}")
-    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, "*/*/_SUCCESS")) if fs.exists(folder) else None
-    done = 0
-    for status in sorted(found or (), key=lambda x: x.getModificationTime()):
-        staged = status.getPath().getParent()
-        marker = spark._jvm.org.apache.hadoop.fs.Path(staged, "_APPLIED")
-        if not fs.exists(marker):
-            replace_partitions(spark, staged.toString(), path, staged.getParent().getName().split(","))
-            fs.create(marker).close()
-            done += 1
-    return done
-
-
-def stored_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table as a writer must see it: whole, even if the last run stopped midway."""
-    finish_writes(spark, path)
-    return read_table(spark, path, schema)
-
-
 def write_single_file(df: DataFrame, path: str, order_cols=()) -> None:
     """Overwrite a small table as one typed Parquet file, in the given order."""
     out = df.orderBy(*order_cols) if order_cols else df
