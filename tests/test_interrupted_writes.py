@@ -212,7 +212,8 @@ def test_landing_reports_symbols_without_bars(spark, tmp_path):
 
 def test_provider_responses_reach_the_oil_fact(spark, tmp_path):
     text = '{"response": {"data": [{"period": "2025-06-12", "value": 69.5}, {"period": "2025-06-13", "value": "75.9"}]}}'
-    responses = spark.createDataFrame([("2025-06-16", text)], "ingest_date string, response string")
+    at = dt.datetime(2025, 6, 16, 8, tzinfo=dt.timezone.utc)
+    responses = spark.createDataFrame([(at, text)], "received_at timestamp, response string")
     fact, report = oil.oil_response_job(spark, responses, str(tmp_path / "oil"), product="EPCBRENT")
     assert [(r.date_sk, float(r.price)) for r in fact.orderBy("date_sk").collect()] == [(20250612, 69.5), (20250613, 75.9)]
     assert report["inserted"] == 2

@@ -99,3 +99,15 @@ def is_json_array(text) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     as_value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
     return F.coalesce(F.ltrim(t).startswith("[") & alone & as_value, F.lit(False))
+
+
+def json_has_list(text, path: str) -> Column:
+    """True when the whole text is one JSON value with a list at ``path``; false for NULL.
+
+    A text that was cut off, or that goes on after its value, is not valid.
+    """
+    t = col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    kind = F.schema_of_variant(F.try_variant_get(as_value, f"$.v{path.removeprefix('$')}", "variant"))
+    return F.coalesce(alone & kind.startswith("ARRAY"), F.lit(False))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tidemark.functions.columns import date_key, iso_date, map_lookup
+from tidemark.functions.columns import date_key, iso_date, json_has_list, map_lookup
 from tidemark.schemas import PRICE
 
 # Provider product codes of the two series the marts use, and their oil types.
@@ -79,6 +79,21 @@ def landing_revisions(typed: DataFrame) -> DataFrame:
     return agg.where(F.col("values") >= 2)
 
 
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Add to each response its ``ingest_date`` (the UTC date of ``received_at``), ``status`` and ``records``.
+
+    Equal times are told apart by the text, so that one response of a date counts.
+    """
+    data = F.from_json("response", "struct<response:struct<data:array<string>>>")["response"]["data"]
+    valid = json_has_list("response", "$.response.data")
+    size = F.when(valid, F.size(data)).otherwise(0).cast("bigint")
+    newest = Window.partitionBy("ingest_date", "_valid").orderBy(F.desc("received_at"), F.desc("response"))
+    rows = responses.select("received_at", "response", F.date_format("received_at", "yyyy-MM-dd").alias("ingest_date"),
+                            valid.alias("_valid"), size.alias("_size")).withColumn("_turn", F.row_number().over(newest))
+    status = (F.when(~F.col("_valid"), "failed").when(F.col("_turn") > 1, "replaced").when(F.col("_size") == 0, "empty").otherwise("landed"))
+    return rows.select("received_at", "ingest_date", "response", status.alias("status"),
+                       F.when(status == "landed", F.col("_size")).otherwise(0).alias("records"))
+
 
 def parse_oil_responses(responses: DataFrame, response_col: str = "response", product=None) -> DataFrame:
     """Unwrap raw provider responses (JSON text with ``response.data``) into one row per record.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark import schemas
 from tidemark.operators import marts, merge, oil
 from tidemark.plans import inputs
 from tidemark.session import workspace
-from tidemark.sources.tables import read_documents, read_table, write_documents, write_partitions
+from tidemark.sources.tables import read_table, write_partitions
 
 
 def _typed(spark, root) -> DataFrame:
@@ -51,15 +52,17 @@ def oil_pct_change_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def oil_refresh_job(spark: SparkSession, records: DataFrame, lake_root: str, start="2025-01-01",
-                    now=None) -> tuple[DataFrame, dict]:
+                    now=None, landed_dates=()) -> tuple[DataFrame, dict]:
     """Land records under their ingest date, then upsert the oil fact by ``(date_sk, oil_type)``.
 
+    Records replace all that was landed for their date.  ``landed_dates`` names dates that are replaced
+    even if no record came for them.
     Returns ``(fact, report)`` with true counts of records read and kept, distinct keys,
     keys inserted and keys updated.
     """
     bronze_path = f"{lake_root}/bronze"
-    write_documents(records, bronze_path, ["ingest_date"])
-    landed = read_documents(spark, bronze_path, schemas.OIL_RECORDS)
+    write_partitions(records, bronze_path, ["ingest_date"], emptied=[(d,) for d in landed_dates], form="json")
+    landed = read_table(spark, bronze_path, schemas.OIL_RECORDS)
     typed = oil.typed_records(landed)
     fresh = oil.oil_fact(typed, start)
     kept = typed.where(F.col("oil_type").isNotNull() & F.col("price").isNotNull() &
@@ -90,14 +93,29 @@ def oil_refresh_job(spark: SparkSession, records: DataFrame, lake_root: str, sta
 
 def oil_response_job(spark: SparkSession, responses: DataFrame, lake_root: str, product=None, start="2025-01-01",
                      now=None) -> tuple[DataFrame, dict]:
-    """The oil job from raw provider responses: rows ``ingest_date`` and ``response`` (JSON text).
+    """The oil job from raw provider responses: rows ``received_at`` and ``response`` (JSON text).
+
+    A response is valid if it is JSON with a list at ``response.data``.  It lands its records under the UTC
+    date on which it was received, in place of what was landed for that date before; an empty
+    list leaves the date empty.  Of several valid responses of one date the last counts.  Any
+    other response lands nothing and stops nothing.  The report's ``responses`` tells for each one its
+    ``status`` (``landed``, ``empty``, ``replaced`` by a later one, or ``failed``) and the ``records`` it landed.
 
     ``product`` names the series of responses whose records don't name their own.
     """
-    records = oil.parse_oil_responses(responses.select("ingest_date", "response"), product=product)
-    columns = [F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType).alias(f.name)
-               for f in schemas.OIL_RECORDS.fields]
-    return oil_refresh_job(spark, records.select(*columns), lake_root, start, now)
+    outcomes = oil.response_outcomes(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report_path = f"{workspace(spark, 'oil-responses')}/outcomes"
+        outcomes.drop("response").write.parquet(report_path)
+        landing = outcomes.where(F.col("status").isin("landed", "empty"))
+        records = oil.parse_oil_responses(landing.select("ingest_date", "response"), product=product)
+        columns = [F.col(f.name) if f.name in records.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in schemas.OIL_RECORDS.fields]
+        dates = [r[0] for r in landing.select("ingest_date").distinct().collect()]  # no more than there are days
+        fact, report = oil_refresh_job(spark, records.select(*columns), lake_root, start, now, dates)
+    finally:
+        outcomes.unpersist()
+    return fact, report | {"responses": spark.read.parquet(report_path)}
 
 
 def oil_refresh(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
