@@ -3,13 +3,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents
 
-from tidemark.llm.quality_classifier import quality_scores
+from tidemark.llm import quality_classifier
+from tidemark.llm.quality_classifier import EMPTY_SCALE, HALF, fit_network, quality_scores
 from tidemark.llm.quality_rules import estimate_accuracies, quality_verdicts, text_counts
+from tidemark.llm.text import TextBlock
 
 WORD = "[^\x20\x09-\x0d]+"
 
@@ -89,3 +92,29 @@ def test_odd_rows(spark):
     nothing = documents(spark, [])
     assert quality_verdicts(nothing).collect() == [] and quality_scores(nothing, labels).collect() == []
     assert quality_scores(docs, labels.limit(0)).count() == 14
+
+
+def test_scores_equal_a_direct_convolution(monkeypatch):
+    texts = ["", "a", "short text", "x" * 127, "y" * 128, "some longer text, " * 40, "ab" * 700]
+    net = fit_network(texts, [0, 1, 0, 1, 0, 1, 1], epochs=3)
+    width, filters = len(net.taps), len(net.bias)
+
+    def direct(text):
+        data = text.encode() + bytes(HALF + width)
+        answers = np.array([sum(net.taps[j, data[i + j]] for j in range(width)) for i in range(-(-len(text) // HALF) * HALF)])
+        halves = [answers[i:i + HALF].max(0) for i in range(0, len(text), HALF)]
+        chunks = [np.maximum(a, b) for a, b in zip(halves, halves[1:] + halves[-1:])]
+        mean = np.mean([np.maximum(c + net.bias, 0) for c in chunks], 0) if chunks else np.zeros(filters)
+        value = np.append(mean, EMPTY_SCALE * max(1 - len(text) / (2 * HALF), 0)) @ net.out + net.offset[0]
+        return 1 / (1 + np.exp(-value))
+
+    for run in (1, 3, 1024):
+        monkeypatch.setattr(quality_classifier, "RUN", run)
+        assert np.allclose(net.score(TextBlock(pa.array(texts))), [direct(t) for t in texts], atol=1e-5)
+
+
+def test_learns_quality_from_long_texts(spark):
+    good, bad = "the boat came home before the storm did. ", "$$ ### buy %% now ||| "
+    texts = [(good if i % 2 else bad) * (1200 + i) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    assert all(r.predicted == r.doc_id % 2 for r in quality_scores(documents(spark, texts), labels).collect())

@@ -1,6 +1,7 @@
 """Every credential here is made up for the tests."""
 
 import math
+import random
 from collections import Counter
 
 from hypothesis import given
@@ -48,3 +49,17 @@ def test_redaction_keeps_all_else(spark):
     rows = redact_secrets(docs).orderBy("doc_id").collect()
     assert [r.text for r in rows] == ["a [secret] b [secret] c", None, "plain"]
     assert [r.n_chars for r in rows] == [23, None, 5] and rows[0].asDict().keys() == set(docs.columns)
+
+
+def test_entropy_spans_inside_others_add_nothing():
+    chance = random.Random(6)
+    scanner = SecretScanner()
+    for _ in range(60):
+        # Made-up strings that look like keys.
+        text = " ".join(chance.choice(["token=", "AKIA", "", "x "]) + "".join(chance.choice("abcdefXYZ0123456789+/") for _ in range(chance.randrange(50)))
+                        for _ in range(30))
+        kept = scanner.patterns(text)
+        for a, b in scanner.entropy(text):
+            if not any(s <= a and b <= e for s, e, _ in kept):
+                kept.append((a, b, "entropy"))
+        assert sorted(kept) == sorted((x["start"], x["end"], x["kind"]) for x in scanner.scan(text))

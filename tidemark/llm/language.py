@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
+from tidemark.llm.sampling import collect_texts, draw_per_label, fitted_text, id_remainder
 from tidemark.llm.text import TextBlock, small_batches, text_blocks
 
 #: Language of a text that is null or has no letter.
@@ -45,6 +45,10 @@ def _runs(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         offset += 256 ** n
 
 
+#: Most landmarks in all, unless there are more languages.
+MOST_LANDMARKS = 1024
+
+
 @dataclass
 class LanguageModel:
     """``runs`` are the known byte runs, ``weights`` their weight for each of ``languages``."""
@@ -70,11 +74,12 @@ class LanguageModel:
 
 def fit_languages(texts: Sequence[str], labels: Sequence[str], landmarks: int = 32, max_runs: int = 12_000,
                   ridge: float = 1e-2) -> LanguageModel:
-    """Fit the model; the first ``landmarks`` texts of each language are the landmarks.
+    """Fit the model; the first ``landmarks`` texts of each language (fewer, if there are many) are the landmarks.
 
     ``max_runs`` bounds the model's size: the runs that most landmarks have are kept.
     """
     languages = sorted(set(labels))
+    landmarks = max(min(landmarks, MOST_LANDMARKS // max(len(languages), 1)), 1)
     chosen: list[int] = []
     for language in languages:
         chosen += [i for i, x in enumerate(labels) if x == language][:landmarks]
@@ -140,7 +145,7 @@ LEAST_SCORE = 0.3
 
 def learn_languages(docs: DataFrame, learn: Column, per_language: int = 300) -> LanguageModel | None:
     """Fit on about ``per_language`` texts of each known ``lang`` among the rows that ``learn`` allows."""
-    rows = docs.filter(learn & short_enough()).select("doc_id", "text", F.col("lang").alias("label"))
+    rows = docs.filter(learn & (F.octet_length("text") > 0)).select("doc_id", fitted_text().alias("text"), F.col("lang").alias("label"))
     sample = collect_texts(draw_per_label(rows, per_language))
     return fit_languages([t for _, t in sample], [x for x, _ in sample]) if sample else None
 

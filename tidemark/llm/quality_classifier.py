@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.sampling import collect_texts, draw_per_label, id_remainder, short_enough
+from tidemark.llm.sampling import collect_texts, draw_per_label, fitted_text, id_remainder
 from tidemark.llm.text import TextBlock, small_batches, text_blocks
 
 #: Text bytes scored at once, so that the answers of all filters fit a core's cache.
@@ -27,6 +27,9 @@ SCORED_BYTES = 64 << 10
 #: Positions in half a chunk; neighbouring halves make a chunk.
 HALF = 128
 
+#: Half chunks that are scored at once.
+RUN = 1024
+
 #: Size of the feature for an empty part of a chunk; short texts are few, so it must learn fast.
 EMPTY_SCALE = 5
 
@@ -40,8 +43,8 @@ class ByteNetwork:
     out: np.ndarray
     offset: np.ndarray
 
-    def strongest(self, block: TextBlock, where: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's strongest answer in each half chunk.
+    def strongest(self, block: TextBlock, where: bool = False, run: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each filter's strongest answer in each half chunk, or in a ``run`` of them.
 
         Returns the text of each half, the answers, and with ``where`` the bytes under the
         filter at its strongest position.  Past a text's end filters see zero bytes.
@@ -51,9 +54,12 @@ class ByteNetwork:
         halves = -(-sizes // HALF)
         rows = np.repeat(np.arange(len(block)), halves)
         order = np.arange(len(rows)) - np.repeat(np.cumsum(halves) - halves, halves)
+        rows, order = rows[run], order[run]
         starts, ends = block.bounds[:-1][rows] + order * HALF, block.bounds[1:][rows]
-        padded = np.concatenate([block.data, np.zeros(HALF + width, np.uint8)])
-        seen = np.lib.stride_tricks.sliding_window_view(padded, HALF + width - 1)[starts].astype(np.intp)
+        if not len(rows):
+            return rows, np.zeros((0, len(self.bias)), np.float32), rows
+        padded = np.concatenate([block.data[starts[0]:starts[-1] + HALF + width], np.zeros(HALF + width, np.uint8)])
+        seen = np.lib.stride_tricks.sliding_window_view(padded, HALF + width - 1)[starts - starts[0]].astype(np.intp)
         seen[np.arange(HALF + width - 1) >= (ends - starts)[:, None]] = 0
         answers = np.take(self.taps[0], seen[:, :HALF], axis=0)
         for j in range(1, width):
@@ -78,19 +84,30 @@ class ByteNetwork:
         The last feature is how much of a chunk a shorter text leaves empty, as few filters
         can answer there.
         """
+        return self.means(block, self.sums(block, rows, chunks))
+
+    def sums(self, block: TextBlock, rows: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+        """Per text, the sum over some of its chunks of the answers above the filters' bias."""
         active = np.maximum(chunks + self.bias, 0)
-        sums = np.concatenate([np.zeros((1, active.shape[1])), np.cumsum(active, 0, dtype=float)])
+        total = np.concatenate([np.zeros((1, active.shape[1])), np.cumsum(active, 0, dtype=float)])
         first = np.searchsorted(rows, np.arange(len(block) + 1))
-        mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
-        return np.column_stack([mean, EMPTY_SCALE * np.maximum(1 - np.diff(block.bounds) / (2 * HALF), 0)])
+        return total[first[1:]] - total[first[:-1]]
+
+    @staticmethod
+    def means(block: TextBlock, sums: np.ndarray) -> np.ndarray:
+        sizes = np.diff(block.bounds)
+        return np.column_stack([sums / np.maximum(-(-sizes // HALF), 1)[:, None], EMPTY_SCALE * np.maximum(1 - sizes / (2 * HALF), 0)])
 
     def score(self, block: TextBlock) -> np.ndarray:
-        """Probability that each text is of good quality; an empty text has no answers at all."""
-        if not len(block.data):
-            return np.full(len(block), 1 / (1 + np.exp(-(self.out[-1] + self.offset[0]))), float)
-        rows, answers, _ = self.strongest(block)
-        mean = self.features(block, rows, self.chunks(rows, answers)[0])
-        return 1 / (1 + np.exp(-np.clip(mean @ self.out + self.offset[0], -30, 30)))
+        """Probability that each text is of good quality; an empty text has no answers at all.
+
+        A long text is read in runs of half chunks, of which only sums are kept.
+        """
+        sums = np.zeros((len(block), len(self.bias)))
+        for at in range(0, int((-(-np.diff(block.bounds) // HALF)).sum()), RUN):
+            rows, answers, _ = self.strongest(block, run=slice(at, at + RUN + 1))
+            sums += self.sums(block, rows[:RUN], self.chunks(rows, answers)[0][:RUN])  # one more half completes the last chunk
+        return 1 / (1 + np.exp(-np.clip(self.means(block, sums) @ self.out + self.offset[0], -30, 30)))
 
 
 def fit_network(texts: Sequence[str], labels: Sequence[int], filters: int = 16, width: int = 4,
@@ -143,9 +160,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, learn: Column, per_label:
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Without any labelled text the
     network stays at its start and scores say nothing.
     """
-    drawn = draw_per_label(labels.filter(learn).select("doc_id", F.col("quality").alias("label")), per_label, max_labels=2)
+    drawn = draw_per_label(labels.filter(learn).select("doc_id", F.col("quality").alias("label")), per_label)
     # At most twice per_label small rows: the documents stay where they are.
-    texts = docs.select("doc_id", "text").filter(short_enough()).join(F.broadcast(drawn), "doc_id")
+    texts = docs.filter(F.octet_length("text") > 0).select("doc_id", fitted_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     sample = collect_texts(texts)
     return fit_network([t for _, t in sample], [x for x, _ in sample])
 

@@ -115,9 +115,13 @@ class SecretScanner:
     def scan(self, text: str) -> list[dict]:
         """All spans by start, then kind; entropy spans inside a pattern's span add nothing and go."""
         found = self.patterns(text)
+        known, at, reach = sorted(found), 0, 0  # reach: how far spans go that start no later than the one at hand
         for a, b in self.entropy(text):
-            if not any(s <= a and b <= e for s, e, _ in found):
+            while at < len(known) and known[at][0] <= a:
+                reach, at = max(reach, known[at][1]), at + 1
+            if b > reach:
                 found.append((a, b, "entropy"))
+                reach = b
         found.sort(key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
         return [{"kind": k, "start": s, "end": e} for s, e, k in found]
 
