@@ -136,3 +136,11 @@ def test_silver_reports_rows_in_out_and_dropped(spark, sf0001, tmp_path):
     rows = plans.event_silver(spark, sf0001, lake_root=str(tmp_path / "lake"), report=report)
     assert sum(r["rows_out"] for r in report) == rows.count()
     assert all(r["rows_in"] - r["rows_out"] == r["dropped"] >= 0 for r in report)
+
+
+def test_severity_that_does_not_fit_is_null_and_never_another_number(spark):
+    days = spark.createDataFrame([doc(1, "2025-06-13", [ev("2025-06-13", "sanctions", 200), ev("2025-06-13", "sanctions", None)])], schemas.EVENT_DAYS)
+    found = events.landed_events(days)
+    assert [r.severity for r in events.silver_events(found).orderBy("event_pos").collect()] == [None, 0]
+    row = events.conflict_daily(spark, found, "2025-06-13", "2025-06-14").orderBy("event_date").collect()
+    assert (row[0].max_severity, row[0].avg_severity, row[1].max_severity) == (None, 200.0, 0)

@@ -1,13 +1,16 @@
 """Model replies: the Spark operators agree with a plain-Python reading of the same rules."""
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import reply_model as M
+from tidemark.operators import replies
 from tidemark.plans import events as plans
+from tidemark.schemas import MODEL_REPLIES
 
 
 def _replies(root):
@@ -134,3 +137,17 @@ def test_event_refresh_matches_python_documents_and_sql(spark, root, tmp_path):
     FROM conflict c JOIN date_dim d ON d.full_date = c.event_date"""
     d = diff(plans.event_refresh(spark, root, lake_root=str(tmp_path / "lake")), con, sql)
     assert d == "", d
+
+
+def test_a_day_in_two_windows_has_one_document(spark):
+    def reply(i, start, end, summary):
+        event = {"event_date": "2025-01-06", "event_category": "sanctions", "event_summary": summary, "severity": 3}
+        return {"reply_id": i, "topic": "t", "window_start": dt.date(2025, 1, start), "window_end": dt.date(2025, 1, end),
+                "requested_at": dt.datetime(2025, 2, 9 - i, tzinfo=dt.timezone.utc), "http_status": 200,
+                "candidates": [{"content": {"role": "model", "parts": [{"text": json.dumps([event])}]}, "finish_reason": "STOP"}]}
+
+    # Made-up replies of a language model; the first is the later one.
+    given = spark.createDataFrame([reply(1, 1, 7, "late"), reply(2, 5, 11, "early")], MODEL_REPLIES)
+    docs = {r.event_date: r for r in replies.event_documents(given).collect()}
+    assert len(docs) == replies.event_documents(given).count() == 11
+    assert [e.event_summary for e in docs["2025-01-06"].events] == ["late"]

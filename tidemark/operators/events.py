@@ -157,7 +157,7 @@ def conflict_daily(spark: SparkSession, events: DataFrame, start=DEFAULT_START,
     zero = F.lit(0)
 
     def z(c, t):
-        return F.coalesce(F.col(c).try_cast(t), zero.cast(t))
+        return F.coalesce(F.col(c), zero).try_cast(t)  # NULL if it does not fit
 
     cols = [
         F.col("event_date"),
@@ -207,7 +207,7 @@ def silver_events(events: DataFrame) -> DataFrame:
     return kept.select(
         "doc_id", "event_pos", F.col("_own").alias("event_date"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts],
-        F.coalesce(F.col("severity").try_cast("tinyint"), F.lit(0).cast("tinyint")).alias("severity"),
+        F.coalesce("severity", F.lit(0)).try_cast("tinyint").alias("severity"),  # NULL if it does not fit
         _actors_text(F.col("actors")).alias("actors"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in tail],
         F.year("day").alias("year"), F.month("day").alias("month"))

@@ -189,7 +189,7 @@ def return_stats(star: DataFrame, by: str = "ticker") -> DataFrame:
     r = F.col("log_return") * 100
     return star.groupBy(by).agg(
         F.count("*").alias("n"),
-        F.round(F.avg(r), 4).cast("decimal(18,4)").alias("mean_pct"),
+        _mean_return_pct().alias("mean_pct"),
         F.round(F.min(r), 4).cast("decimal(18,4)").alias("min_pct"),
         F.round(F.max(r), 4).cast("decimal(18,4)").alias("max_pct"),
         F.round(F.stddev_samp(r.cast("double")), 4).alias("stddev_pct"))
