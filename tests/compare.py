@@ -10,8 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["price_snapshots", "instruments", "instrument_changes", "oil_records", "model_replies", "event_days",
-          "holiday_rules"]
+TABLES = ["price_snapshots", "price_backfills", "instruments", "instrument_changes", "oil_records", "model_replies",
+          "event_days", "holiday_rules"]
 
 
 def duck(root: str):

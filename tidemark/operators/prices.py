@@ -17,9 +17,6 @@ Design notes
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.columns import date_key, log_ratio, nan_to_null, to_price, to_return
@@ -263,17 +260,35 @@ def snapshot_replacements(snapshots: DataFrame) -> DataFrame:
         (F.col("landings") - F.col("kept_group.n")).cast("bigint").alias("differing"))
 
 
+def _too_large(bar: Column) -> Column:
+    """The names of a landed bar's numbers that their silver columns cannot hold, infinities included."""
+    def names(c: str) -> Column:
+        value = bar[c]
+        outside = (value >= 2.0 ** 63) | (value < -2.0 ** 63) if c == "volume" else F.abs(value) >= 1e12
+        return F.when(~F.isnan(value) & outside, F.lit(c))
+
+    return F.array_compact(F.array(*[names(c) for c in sorted(BAR_VALUES)]))
+
+
 def overflowing_bars(snapshots: DataFrame) -> DataFrame:
     """Per symbol, landed bars with a number too large for its column, which silver stores as NULL."""
-    def overflows(bar):
-        limits = {c: 2.0 ** 63 if c == "volume" else 1e12 for c in BAR_VALUES}
-        tests = [F.coalesce(~F.isnan(bar[c]) & (F.abs(bar[c]) >= limit), F.lit(False)) for c, limit in limits.items()]
-        return reduce(or_, tests)
-
-    found = F.size(F.filter(F.coalesce("rows", F.array().cast(snapshots.schema["rows"].dataType)), overflows))
+    rows = F.coalesce("rows", F.array().cast(snapshots.schema["rows"].dataType))
+    found = F.size(F.filter(rows, lambda bar: F.size(_too_large(bar)) > 0))
     return snapshots.groupBy("symbol").agg(F.sum(found).alias("overflowing_bars"))
 
 
+def overflow_report(deliveries: DataFrame) -> DataFrame:
+    """Per symbol with such bars: how many there are, the columns concerned, and the first and last date.
+
+    ``deliveries`` has ``symbol`` and ``rows``; repeated deliveries count each time.
+    """
+    bars = deliveries.select("symbol", F.explode("rows").alias("bar"))
+    bars = bars.select("symbol", _bar_date(F.col("bar.date")).alias("day"), _too_large(F.col("bar")).alias("names")).filter(F.size("names") > 0)
+    return bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("column_names"),
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+
+
 def routine_snapshots(snapshots: DataFrame, as_of, lookback_days: int = 7) -> DataFrame:
     """Snapshots a routine daily run processes: landed from ``as_of - lookback_days`` to ``as_of``."""
     d = F.try_to_date("ingest_date", "yyyy-MM-dd")

@@ -18,6 +18,7 @@ ORACLE_SQL = {
     "price_revision_audit": prices_sql.PRICE_REVISION_AUDIT_SQL,
     "subsector_daily_returns": prices_sql.SUBSECTOR_DAILY_RETURNS_SQL,
     "price_return_index": prices_sql.PRICE_RETURN_INDEX_SQL,
+    "price_overflow_report": prices_sql.PRICE_OVERFLOW_REPORT_SQL,
     "resolve_date_keys": prices_sql.RESOLVE_DATE_KEYS_SQL,
     "oil_records_typed": oil_sql.OIL_RECORDS_TYPED_SQL,
     "oil_fact": oil_sql.OIL_FACT_SQL,

@@ -180,3 +180,9 @@ def subsector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
 def price_return_index(spark: SparkSession, root: str) -> DataFrame:
     """A return index per symbol with its running peak, for charts over splits and rebased prices."""
     return windows.return_index(inputs.silver(spark, root))
+
+
+def price_overflow_report(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars of both vendors with a number too large for silver, by symbol."""
+    lk = inputs.lake(spark, root)
+    return prices.overflow_report(lk.price_snapshots.select("symbol", "rows").unionByName(lk.price_backfills.select("symbol", "rows")))

@@ -220,3 +220,22 @@ peaks AS (SELECT *, max(level) OVER (PARTITION BY symbol ORDER BY trade_date) AS
 SELECT symbol, trade_date, 100 * exp(CAST(level AS DOUBLE)) AS return_index, 100 * exp(CAST(peak AS DOUBLE)) AS peak_index,
        min(trade_date) OVER (PARTITION BY symbol, peak ORDER BY trade_date) AS peak_date
 FROM peaks"""
+
+_PRICE_COLUMNS = ["adj_close", "close", "dividends", "high", "low", "open", "stock_splits"]
+
+PRICE_OVERFLOW_REPORT_SQL = f"""WITH landed AS (
+  SELECT symbol, unnest(rows) AS r FROM price_snapshots UNION ALL SELECT symbol, unnest(rows) FROM price_backfills
+),
+numbers AS (
+  {" UNION ALL ".join(f"SELECT symbol, r, '{c}' AS name, NOT isnan(r.{c}) AND abs(r.{c}) >= 1e12 AS large FROM landed" for c in _PRICE_COLUMNS)}
+  UNION ALL SELECT symbol, r, 'volume', NOT isnan(r.volume) AND (r.volume >= 9223372036854775808.0 OR r.volume < -9223372036854775808.0) FROM landed
+),
+bad AS (SELECT symbol, list_sort(list(DISTINCT name)) AS column_names FROM numbers WHERE large GROUP BY symbol),
+bars AS (
+  SELECT symbol, count(*) AS bars, min(day) AS first_date, max(day) AS last_date FROM (
+    SELECT symbol, CASE WHEN regexp_full_match(substr(r.date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(substr(r.date, 1, 10) AS DATE) END AS day
+    FROM landed WHERE {" OR ".join(f"(NOT isnan(r.{c}) AND abs(r.{c}) >= 1e12)" for c in _PRICE_COLUMNS)}
+       OR (NOT isnan(r.volume) AND (r.volume >= 9223372036854775808.0 OR r.volume < -9223372036854775808.0)))
+  GROUP BY symbol
+)
+SELECT symbol, bars, column_names, first_date, last_date FROM bars JOIN bad USING (symbol)"""

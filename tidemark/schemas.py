@@ -22,6 +22,9 @@ SNAPSHOT_META = _s(("symbol", StringType()), ("ingest_date", StringType()), ("st
 PRICE_SNAPSHOTS = _s(("snapshot_id", LongType()), ("symbol", StringType()), ("ingest_date", StringType()),
                      ("landed_at", TimestampType()), ("meta", SNAPSHOT_META), ("rows", ArrayType(BAR)))
 
+PRICE_BACKFILLS = _s(("backfill_id", LongType()), ("symbol", StringType()), ("landed_at", TimestampType()),
+                     ("rows", PRICE_SNAPSHOTS["rows"].dataType))
+
 INSTRUMENTS = _s(("ticker_sk", LongType()), ("ticker", StringType()), ("company_name", StringType()),
                  ("sector", StringType()), ("subsector", StringType()), ("country", StringType()),
                  ("exchange", StringType()), ("is_benchmark", BooleanType()),
@@ -60,6 +63,7 @@ HOLIDAY_RULES = _s(("rule_id", LongType()), ("calendar", StringType()), ("holida
 
 LANDED = {
     "price_snapshots": PRICE_SNAPSHOTS,
+    "price_backfills": PRICE_BACKFILLS,
     "instruments": INSTRUMENTS,
     "instrument_changes": INSTRUMENT_CHANGES,
     "oil_records": OIL_RECORDS,
