@@ -90,8 +90,9 @@ def stored(spark, path):
     return sorted(map(str, tables.read_table(spark, path).drop("ingest_timestamp").collect()))
 
 
-def test_partitions_are_replaced_emptied_or_kept(spark, tmp_path):
-    path = str(tmp_path / "t")
+@pytest.mark.parametrize("place", ["t", "data/t 1"])
+def test_partitions_are_replaced_emptied_or_kept(spark, tmp_path, place):
+    path = (tmp_path / place).as_uri().replace("%20", " ")
 
     def rows(*values):
         return spark.createDataFrame(values, "k string, day date, v int")

@@ -112,7 +112,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols, sort_cols=(), spl
         found = {folder}
         if "/" not in folder:  # all of a run
             files = spark.read.schema(df.schema).format(form).load(f"{path}/{DATA}/{folder}").inputFiles()
-            found = {posixpath.dirname(unquote(x)).split(f"/{DATA}/", 1)[1] for x in files}
+            found = {RUN + "=" + posixpath.dirname(unquote(x)).rsplit(f"/{DATA}/{RUN}=", 1)[1] for x in files}
         return {tuple(unquote(level.split("=", 1)[1]) for level in x.split("/")[1:]): x for x in found}
 
     new = partitions(run)
