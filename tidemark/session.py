@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    # A table of many partitions is listed by so many tasks, not by one for each partition.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -53,7 +55,9 @@ def build_session(master: str = "local[*]", app: str = "tidemark", shuffle_parti
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the operators rely on: UTC timestamps and dynamic overwrite."""
+    """Pin the settings the operators rely on: UTC timestamps, dynamic overwrite and listing by few tasks."""
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(listing, RECOMMENDED_CONF[listing])
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
