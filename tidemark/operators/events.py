@@ -76,9 +76,13 @@ def landed_events(event_days: DataFrame, start=None, end=None) -> DataFrame:
     return explode_events(choose_documents(src))
 
 
-def is_significant() -> Column:
-    """Not of approximate date (NULL confidence counts as exact) and severity above 1."""
-    return ~F.col("date_confidence").eqNullSafe("approximate") & (F.col("severity") > 1)
+def is_significant(event: Column | None = None) -> Column:
+    """Not of approximate date (NULL confidence counts as exact) and severity above 1.
+
+    Reads the columns of a row, or the fields of ``event``.
+    """
+    confidence, severity = (F.col(c) if event is None else event[c] for c in ("date_confidence", "severity"))
+    return ~confidence.eqNullSafe("approximate") & (severity > 1)
 
 
 def significant_events(events: DataFrame) -> DataFrame:
@@ -194,9 +198,11 @@ def _actors_text(c: Column) -> Column:
     return F.coalesce(F.array_join(as_list, ", "), c, F.lit(""))
 
 
-def silver_events(events: DataFrame) -> DataFrame:
+def silver_events(events: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Silver events: rows with a valid own date, text defaults filled, actors joined.
 
+    ``also`` names further columns of ``events`` to keep.
+
     ``year`` and ``month`` are those of the folder day, the month whose documents the row
     was read from, so rebuilding a month rewrites exactly one silver partition.
     """
@@ -210,7 +216,23 @@ def silver_events(events: DataFrame) -> DataFrame:
         F.coalesce("severity", F.lit(0)).try_cast("tinyint").alias("severity"),  # NULL if it does not fit
         _actors_text(F.col("actors")).alias("actors"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in tail],
-        F.year("day").alias("year"), F.month("day").alias("month"))
+        F.year("day").alias("year"), F.month("day").alias("month"), *also)
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row for each date and exact summary of silver events, with its reports and their topics counted.
+
+    Category and severity come from the most severe report, then from the smallest ``doc_id`` and
+    list position; a severity that silver cannot hold counts least.
+    """
+    best = F.max(F.struct("severity", (-F.col("doc_id")).alias("doc"), (-F.col("event_pos")).alias("pos"), "event_category"))
+    # By topic first, so that an event reported over and over is counted where its reports lie.
+    by_topic = silver_events(events, ("topic",)).groupBy("event_date", "event_summary", "topic").agg(F.count("*").alias("reports"), best.alias("best"))
+    found = by_topic.groupBy("event_date", "event_summary").agg(
+        F.sum("reports").alias("reports"), F.count("topic").alias("topics"), F.max("best").alias("best"))
+    category_sk = map_lookup(CATEGORY_KEYS, F.col("best.event_category")).cast("tinyint")
+    return found.select("event_date", "event_summary", F.col("best.event_category").alias("event_category"), category_sk.alias("category_sk"),
+                        F.col("best.severity").alias("severity"), "reports", "topics")
 
 
 def date_drift(events: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def in_force_by_day(versions: DataFrame, days: DataFrame, key: str, order: list[
     return best.select(key, day, "_version.*").select(*versions.columns, day)
 
 
+def keys_in_force(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add to rows of ``ticker_sk`` and ``trade_date`` their ``ticker`` and the key ``in_force`` on that day.
+
+    The ticker is that of the version which a row's key names.  ``in_force`` is NULL where no version is.
+    """
+    tickers = versions.select("ticker_sk", "ticker")
+    valid = in_force_by_day(versions.select("ticker", "valid_from", "valid_to", "ticker_sk"), rows.select("trade_date"),
+                            "ticker", ["valid_from", "ticker_sk"])
+    valid = valid.select("ticker", "trade_date", F.col("ticker_sk").alias("in_force"))
+    return rows.join(tickers, "ticker_sk", "left").join(valid, ["ticker", "trade_date"], "left")
+
+
 def group_returns(silver: DataFrame, versions: DataFrame, by: str = "subsector") -> DataFrame:
     """Per trade date, the members and the mean log return of each value of a version's attribute.
 

@@ -86,14 +86,19 @@ def oil_change_window(oil: DataFrame, dim_date: DataFrame) -> DataFrame:
     return pct_change_window(rows, "oil_type", "trade_date", "price")
 
 
-def mart_daily_signals(fact, dim_date, dim_ticker, daily, oil, start="2025-01-01", as_of="2027-01-01") -> DataFrame:
-    """One row per price row dated from ``start`` to ``as_of`` with calendar, stock, event and oil values.
+def price_star_between(fact, dim_date, dim_ticker, start="2025-01-01", as_of="2027-01-01") -> DataFrame:
+    """The price star of the rows dated from ``start`` to ``as_of``.
 
     The date range is applied to the fact's own trade date, so it reaches below the joins
     (and below the aggregation that builds the fact, whose grouping key it is).
     """
     lo, hi = F.lit(str(start)).cast("date"), F.lit(str(as_of)).cast("date")
-    star = price_star(fact.where(F.col("trade_date").between(lo, hi)), dim_date, dim_ticker)
+    return price_star(fact.where(F.col("trade_date").between(lo, hi)), dim_date, dim_ticker)
+
+
+def mart_daily_signals(fact, dim_date, dim_ticker, daily, oil, start="2025-01-01", as_of="2027-01-01") -> DataFrame:
+    """One row per price row dated from ``start`` to ``as_of`` with calendar, stock, event and oil values."""
+    star = price_star_between(fact, dim_date, dim_ticker, start, as_of)
     with_events = attach_event_signals(star, daily)
     with_oil = attach_oil(with_events, oil, dim_date=dim_date)
     return with_oil.select(

@@ -159,6 +159,11 @@ def current_tickers(instruments: DataFrame) -> DataFrame:
             .agg(F.max_by("ticker_sk", F.struct("valid_from", "ticker_sk")).alias("ticker_sk")))
 
 
+def price_key(ticker_sk: str, date_sk: str) -> Column:
+    """The key of a price fact row, made of the keys of its ticker version and its date."""
+    return F.col(ticker_sk) * F.lit(1_000_000_000) + F.col(date_sk)
+
+
 def gold_prices(silver: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Key silver rows to the ticker dimension; returns ``(gold, rejects)``.
 
@@ -167,7 +172,7 @@ def gold_prices(silver: DataFrame, instruments: DataFrame) -> tuple[DataFrame, D
     keys = current_tickers(instruments).withColumnRenamed("ticker", "symbol")
     gold = (silver.join(keys, "symbol", "inner")
             .withColumn("date_sk", date_key("trade_date"))
-            .withColumn("price_sk", F.col("ticker_sk") * F.lit(1_000_000_000) + F.col("date_sk"))
+            .withColumn("price_sk", price_key("ticker_sk", "date_sk"))
             .select(*GOLD_COLUMNS))
     rejects = silver.join(keys, "symbol", "left_anti")
     return gold, rejects

@@ -38,16 +38,29 @@ def pct_change_window(df: DataFrame, key: str, order: str, price: str, horizons=
     p = F.col(price)
     cols = []
     for h in sorted(horizons, reverse=True):
-        cols.append(_pct(p, F.lag(price, h).over(w)).alias(f"{prefix}minus{h}d"))
+        cols.append(percent_change(p, F.lag(price, h).over(w)).alias(f"{prefix}minus{h}d"))
     for h in sorted(horizons):
-        cols.append(_pct(F.lead(price, h).over(w), p).alias(f"{prefix}{h}d"))
+        cols.append(percent_change(F.lead(price, h).over(w), p).alias(f"{prefix}{h}d"))
     return df.select("*", *cols)
 
 
-def _pct(new, base):
+def percent_change(new, base):
+    """Change from one price to another in percent, exact, rounded half away from zero to 4 places."""
     return rounded_ratio(price_units(new) - price_units(base), price_units(base), 4, 100).try_cast("decimal(18,4)")
 
 
+def around_days(days: DataFrame, series: DataFrame, day: str, value: str) -> DataFrame:
+    """For each of the ``days``, the greatest ``value`` of earlier days and the smallest of later ones.
+
+    With values that start with their own day these are the last before and the first after it.  Both
+    inputs are taken to hold no more rows than a calendar has days, so that one ordered window is small.
+    """
+    both = days.select(day).distinct().join(series.select(day, value), day, "full")
+    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.col(day).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return both.select(day, F.max(value).over(earlier).alias("before"), F.min(value).over(later).alias("after"))
+
+
 def return_index(silver: DataFrame) -> DataFrame:
     """Per symbol, an index that starts at 100 and follows the log returns, with its running peak.
 

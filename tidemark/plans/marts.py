@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import marts
+from tidemark.operators import events, marts, oil, signals
 from tidemark.plans import inputs
 
 
@@ -91,3 +91,22 @@ def event_abnormal_returns(spark: SparkSession, root: str, benchmark: str = "BRD
     """Abnormal returns versus the broad benchmark fund around severe conflict days."""
     fact, dd, td, daily, _ = _parts(spark, root, stored)
     return marts.event_abnormal_returns(fact, dd, td, daily, benchmark, min_severity)
+
+
+def backtest_signals(spark: SparkSession, root: str, lookback: int = 14) -> DataFrame:
+    """Stock returns beside the conflict and oil signals known when each day began, for honest backtests."""
+    lk = inputs.lake(spark, root)
+    star = marts.price_star_between(inputs.price_fact(spark, root), inputs.date_dim(spark, root), inputs.ticker_dim(spark, root))
+    returns = star.select("ticker", F.col("full_date").alias("trade_date"), F.col("log_return").alias("stock_log_return"))
+    return signals.backtest_signals(returns, lk.event_days, oil.typed_records(lk.oil_records), lookback)
+
+
+def conflict_episodes(spark: SparkSession, root: str, max_gap: int = 7) -> DataFrame:
+    """Episodes of conflict days per topic, with the Brent price before and after each."""
+    return signals.conflict_episodes(events.landed_events(inputs.lake(spark, root).event_days), inputs.oil_prices(spark, root), max_gap)
+
+
+def stock_oil_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each stock moves with Brent on quiet days and on conflict days of each severity."""
+    changes = marts.oil_change_window(inputs.oil_prices(spark, root), inputs.date_dim(spark, root))
+    return signals.oil_sensitivity(mart_daily_signals(spark, root), changes)

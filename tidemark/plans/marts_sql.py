@@ -1,8 +1,8 @@
 """SQL statements of the star joins, marts and quality checks (DuckDB dialect)."""
 
 from tidemark.plans.calendar_sql import TICKER_DIM_CTE
-from tidemark.plans.events_sql import conflict_daily_cte
-from tidemark.plans.oil_sql import oil_change_cte
+from tidemark.plans.events_sql import EVENTS_CTE, conflict_daily_cte
+from tidemark.plans.oil_sql import OIL_FACT_CTE, oil_change_cte, pct
 from tidemark.plans.prices_sql import GOLD_CTE
 
 
@@ -187,3 +187,50 @@ SELECT c.event_date, w.ticker, c.max_severity, w.m2 AS abnormal_minus2d, w.m1 AS
 FROM conflict c JOIN w ON w.full_date = c.event_date
 WHERE c.max_severity >= 3 AND NOT coalesce(w.is_benchmark, false)
 ORDER BY c.event_date, w.ticker"""
+
+# Per trade date, topic and folder day: the landing that counts, among those landed before the date or among all.
+_COUNTED = """SELECT t.trade_date, count(e.severity) AS events, max(e.severity) AS severity
+  FROM (SELECT d.trade_date, x.events, row_number() OVER (PARTITION BY d.trade_date, x.topic, x.event_date ORDER BY x.landed_at DESC, x.doc_id DESC) AS rn
+        FROM dates d JOIN event_days x ON TRY_CAST(x.event_date AS DATE) BETWEEN d.trade_date - 14 AND d.trade_date - 1 {known}) t,
+       unnest(t.events) AS u(e)
+  WHERE t.rn = 1 AND e.severity > 1 AND e.date_confidence IS DISTINCT FROM 'approximate' GROUP BY t.trade_date"""
+
+BACKTEST_SIGNALS_SQL = f"""WITH {_base()},
+rows AS (SELECT ticker, full_date AS trade_date, log_return AS stock_log_return FROM star WHERE full_date BETWEEN DATE '2025-01-01' AND DATE '2027-01-01'),
+dates AS (SELECT DISTINCT trade_date FROM rows),
+known AS ({_COUNTED.format(known="AND x.landed_at < CAST(d.trade_date AS TIMESTAMP)::TIMESTAMPTZ")}),
+final AS ({_COUNTED.format(known="")}),
+brent AS (
+  SELECT d.trade_date, t.price, row_number() OVER (PARTITION BY d.trade_date ORDER BY t.period DESC, t.ingest_date DESC, t.price) AS rn
+  FROM dates d JOIN typed t ON t.ingest_date < d.trade_date AND t.period < d.trade_date
+  WHERE t.oil_type = 'Brent' AND t.price IS NOT NULL AND t.period >= DATE '2025-01-01'
+)
+SELECT r.ticker, r.trade_date, r.stock_log_return, coalesce(k.events, 0) AS known_events, coalesce(k.severity, 0) AS known_max_severity,
+       coalesce(f.events, 0) AS final_events, b.price AS known_brent
+FROM rows r LEFT JOIN known k ON k.trade_date = r.trade_date LEFT JOIN final f ON f.trade_date = r.trade_date
+LEFT JOIN brent b ON b.trade_date = r.trade_date AND b.rn = 1"""
+
+CONFLICT_EPISODES_SQL = f"""WITH {EVENTS_CTE}, {OIL_FACT_CTE},
+days AS (SELECT topic, day, count(*) AS events, max(severity) AS severity FROM sig WHERE day IS NOT NULL GROUP BY topic, day),
+firsts AS (SELECT topic, day FROM days d WHERE NOT EXISTS (SELECT 1 FROM days p WHERE p.topic = d.topic AND p.day BETWEEN d.day - 7 AND d.day - 1)),
+placed AS (SELECT *, (SELECT max(f.day) FROM firsts f WHERE f.topic = days.topic AND f.day <= days.day) AS first_day FROM days),
+episodes AS (
+  SELECT topic, first_day, max(day) AS last_day, count(*) AS conflict_days, CAST(sum(events) AS BIGINT) AS events, max(severity) AS max_severity
+  FROM placed GROUP BY topic, first_day
+),
+priced AS (
+  SELECT *, (SELECT arg_max(price, trade_date) FROM oil_fact o WHERE oil_type = 'Brent' AND trade_date < first_day) AS brent_before,
+         (SELECT arg_min(price, trade_date) FROM oil_fact o WHERE oil_type = 'Brent' AND trade_date > last_day) AS brent_after
+  FROM episodes
+)
+SELECT *, CAST({pct('brent_after', 'brent_before')} AS DECIMAL(18,4)) AS brent_change_pct FROM priced"""
+
+STOCK_OIL_SENSITIVITY_SQL = f"""WITH {_base()},
+pairs AS (
+  SELECT s.ticker, coalesce(c.max_severity, CAST(0 AS TINYINT)) AS max_severity, CAST(o.pct_change_minus1d AS DOUBLE) AS x, CAST(s.log_return * 100 AS DOUBLE) AS y
+  FROM star s JOIN oil_changes o ON o.oil_type = 'Brent' AND o.trade_date = s.full_date LEFT JOIN conflict c ON c.event_date = s.full_date
+  WHERE s.full_date BETWEEN DATE '2025-01-01' AND DATE '2027-01-01' AND x IS NOT NULL AND y IS NOT NULL
+)
+SELECT ticker, max_severity, count(*) AS days, CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+FROM pairs GROUP BY ticker, max_severity"""

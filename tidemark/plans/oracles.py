@@ -47,6 +47,9 @@ ORACLE_SQL = {
     "check_references": marts_sql.CHECK_REFERENCES_SQL,
     "missing_partitions": marts_sql.MISSING_PARTITIONS_SQL,
     "event_abnormal_returns": marts_sql.EVENT_ABNORMAL_RETURNS_SQL,
+    "backtest_signals": marts_sql.BACKTEST_SIGNALS_SQL,
+    "conflict_episodes": marts_sql.CONFLICT_EPISODES_SQL,
+    "stock_oil_sensitivity": marts_sql.STOCK_OIL_SENSITIVITY_SQL,
     "check_constraints": marts_sql.CHECK_CONSTRAINTS_SQL,
     "check_unique": marts_sql.CHECK_UNIQUE_SQL,
     "price_snapshot_report": prices_sql.PRICE_SNAPSHOT_REPORT_SQL,

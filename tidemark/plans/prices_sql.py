@@ -181,9 +181,9 @@ live AS (SELECT DISTINCT ticker FROM instruments WHERE valid_to IS NULL),
 feed AS (SELECT DISTINCT change_id, ticker, changed_at, company_name, sector, subsector, country, exchange
          FROM instrument_changes WHERE ticker IN (SELECT ticker FROM live)),
 points AS (
-  SELECT ticker, valid_from, NULL AS change_id, ticker_sk, subsector, (company_name, sector, subsector, country, exchange) AS attributes
+  SELECT ticker, valid_from, NULL AS change_id, ticker_sk, company_name, subsector, (company_name, sector, subsector, country, exchange) AS attributes
   FROM instruments WHERE ticker IN (SELECT ticker FROM live)
-  UNION ALL SELECT ticker, changed_at, change_id, NULL, subsector, (company_name, sector, subsector, country, exchange) FROM feed
+  UNION ALL SELECT ticker, changed_at, change_id, NULL, company_name, subsector, (company_name, sector, subsector, country, exchange) FROM feed
 ),
 marked AS (
   SELECT *, lag(attributes) OVER w AS previous, lag(ticker) OVER w IS NOT NULL AS follows FROM points
@@ -191,9 +191,9 @@ marked AS (
 ),
 versions AS (
   SELECT ticker, valid_from, lead(valid_from) OVER (PARTITION BY ticker ORDER BY valid_from NULLS FIRST, change_id NULLS FIRST) AS valid_to,
-         coalesce(ticker_sk, 1000000000 + change_id) AS ticker_sk, subsector
+         coalesce(ticker_sk, (SELECT max(ticker_sk) FROM instruments) + change_id) AS ticker_sk, company_name, subsector
   FROM marked WHERE NOT (ticker_sk IS NULL AND follows AND attributes IS NOT DISTINCT FROM previous)
-  UNION ALL SELECT ticker, valid_from, valid_to, ticker_sk, subsector FROM instruments WHERE ticker NOT IN (SELECT ticker FROM live)
+  UNION ALL SELECT ticker, valid_from, valid_to, ticker_sk, company_name, subsector FROM instruments WHERE ticker NOT IN (SELECT ticker FROM live)
 )"""
 
 SUBSECTOR_DAILY_RETURNS_SQL = f"""WITH {SILVER_CTE}, {TICKER_VERSIONS_CTE},
