@@ -1,6 +1,7 @@
 """Ticker dimension: attribute refresh that keeps validity, type-2 history, conform, exports."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -99,6 +100,17 @@ def _scd2_python(dim_rows, change_rows):
     return out
 
 
+def test_long_history_is_shared_by_days(spark):
+    chance = random.Random(2)
+    dim = [dim_row(1, "A", "n0", valid_from=None, valid_to=T0), dim_row(2, "A", "n1", bench=True), dim_row(3, "B", "b")]
+    feed = [change(i, chance.choice("AAAB"), T0 + dt.timedelta(hours=chance.randrange(-60, 900)), f"n{chance.randrange(3)}") for i in range(600)]
+    frames = spark.createDataFrame(dim, schemas.TICKER_DIMENSION), spark.createDataFrame(feed, schemas.INSTRUMENT_CHANGES)
+    out = dimensions.scd2_apply(*frames)
+    expected = _scd2_python([r.asDict() for r in frames[0].collect()], [r.asDict() for r in frames[1].collect()])
+    got = [r.asDict() for r in out.collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected)) and len(got) > 300
+
+
 def test_scd2_matches_python_on_landed_tables(spark, data_dir):
     import os
 
