@@ -1,4 +1,9 @@
-"""From raw documents to token ids: five stages, each over all that the one before kept."""
+"""From raw documents to token ids: five stages, each over all that the one before kept.
+
+Null and empty texts, and those without a letter, go in the first stage.  Of rows with the same text one
+stays after the second.  The source mix repeats documents on purpose.  A table without rows gives
+one without rows.
+"""
 
 from __future__ import annotations
 
@@ -49,11 +54,15 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents in ``root``.
 
     Each result is written under ``spark.checkpoint.dir`` and read again, so a stage neither
-    repeats the work of earlier ones nor loses it with an executor.
+    repeats the work of earlier ones nor loses it with an executor.  What a stage wrote is removed
+    once the next one is done.
     """
     folder = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, root).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            used = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            used.getFileSystem(spark._jsc.hadoopConfiguration()).delete(used, True)
     return docs
