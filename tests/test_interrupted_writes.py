@@ -114,6 +114,15 @@ def test_partitions_are_replaced_emptied_or_kept(spark, tmp_path, place):
     assert empty.collect() == [] and empty.columns == ["k", "day", "v"]
 
 
+def test_few_tasks_share_an_upper_folder(spark, tmp_path):
+    rows = spark.range(20 * 24).selectExpr("concat('s', id % 20) s", "cast(id / 20 as int) m", "id v")
+    tables.write_partitions(rows, str(tmp_path), ["s", "m"])
+    files = list(tmp_path.glob("data/*/s=*/m=*/part-*.parquet"))
+    made = {(file.parts[-3], file.name.split("-")[1]) for file in files}
+    assert len(files) == 480 and len(made) < 20 + tables.write_tasks(spark)
+    assert tables.read_table(spark, str(tmp_path)).count() == 480
+
+
 def test_second_writer_of_a_version_fails(spark, tmp_path):
     path = str(tmp_path / "t")
     tables.write_partitions(spark.createDataFrame([(1, 1)], "k int, v int"), path, ["k"])
