@@ -50,6 +50,16 @@ def test_worked_example_returns(spark):
                    "2025-06-18": Decimal("0.01904819")}
 
 
+def test_bars_of_one_file_are_shared_by_tasks(spark):
+    df = snapshots(spark, [snap(i, "XOM", "2025-06-19", WORKED) for i in range(40)]).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join tasks as small as these
+    try:
+        sizes = prices.landed_states(df).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 240 and max(sizes) < 160
+
+
 def test_unsorted_rows_and_date_suffix(spark):
     rows = [bar("2025-06-13T00:00:00", 101.0), bar("2025-06-12", 102.0), bar("not a date", 5.0)]
     df = snapshots(spark, [snap(1, "XOM", "2025-06-19", rows)])
