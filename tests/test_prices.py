@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import merge, prices
-from tidemark.plans.price_jobs import LakePaths, price_refresh_job
+from tidemark.plans.price_jobs import LakePaths, apply_to_silver, price_refresh_job
 from tidemark.sources.tables import read_table
 
 NAN = float("nan")
@@ -187,3 +187,12 @@ def test_revision_audit_on_one_long_sequence(spark):
         r = prices.revision_audit(snapshots(spark, items), pieces=pieces).collect()
         assert [(x.deliveries, x.close_changes, x.adj_changes, x.first_close, x.last_close) for x in r] == \
             [(60, 5, 5, 100.0, 101.0)], pieces
+
+
+def test_silver_is_not_read_again_for_gold(spark, tmp_path):
+    df = snapshots(spark, [snap(1, "XOM", "2025-06-19", WORKED)])
+    paths = LakePaths(str(tmp_path))
+    rows = apply_to_silver(spark, df, paths)
+    assert rows.inputFiles() == [] and rows.count() == 6
+    later = apply_to_silver(spark, snapshots(spark, [snap(2, "XOM", "2025-06-20", [bar("2025-06-18", 107.0)])]), paths)
+    assert [(r.trade_date.day, float(r.v.close), r.log_return) for r in later.collect()] == [(18, 107.0, Decimal("0.01904819"))]
