@@ -41,6 +41,17 @@ def test_no_days(spark):
     assert frame.count() == 0 and frame.columns[-1] == "trade_date"
 
 
+def test_days_of_versions_are_not_broadcast(spark):
+    versions = spark.range(2).selectExpr("id ticker_sk", "concat('T', id) ticker", "timestamp'2025-01-01' valid_from", "cast(null as timestamp) valid_to",
+                                         "'s' subsector")
+    day = dt.date(2025, 1, 2)
+    rows = spark.createDataFrame([(1, day, "T1", Decimal("0.5"))], "ticker_sk long, trade_date date, symbol string, log_return decimal(18,8)")
+    keyed, grouped = history.keys_in_force(rows.select("ticker_sk", "trade_date"), versions), history.group_returns(rows, versions)
+    assert keyed.first().in_force == 1 and grouped.first().members == 1
+    for frame in (keyed, grouped):
+        assert "BroadcastHashJoin [ticker#" not in frame._jdf.queryExecution().toString()
+
+
 def test_long_series_equals_a_loop(spark):
     chance = random.Random(8)
     rows = [(s, dt.date(1990, 1, 1) + dt.timedelta(days=i), None if chance.random() < 0.1 else Decimal(chance.randrange(-5, 6)).scaleb(-2))

@@ -16,6 +16,8 @@ def in_force_by_day(versions: DataFrame, days: DataFrame, key: str, order: list[
     ever).  Where several are, the greatest by the columns of ``order`` counts, NULL being the
     smallest.  Rows can then be joined by ``key`` and ``day`` like by any key: that spreads a key
     with many rows or versions, and compares no version with a day on which it is not in force.
+    The result has a row for each day of a version, far more than Spark expects of the small dimension,
+    so join it with the hint ``merge``: it must not be broadcast through the driver.
 
     ``days`` has one column of dates; they are read to the driver, being no more than a calendar has.
     """
@@ -41,7 +43,7 @@ def keys_in_force(rows: DataFrame, versions: DataFrame) -> DataFrame:
     tickers = versions.select("ticker_sk", "ticker")
     valid = in_force_by_day(versions.select("ticker", "valid_from", "valid_to", "ticker_sk"), rows.select("trade_date"),
                             "ticker", ["valid_from", "ticker_sk"])
-    valid = valid.select("ticker", "trade_date", F.col("ticker_sk").alias("in_force"))
+    valid = valid.select("ticker", "trade_date", F.col("ticker_sk").alias("in_force")).hint("merge")
     return rows.join(tickers, "ticker_sk", "left").join(valid, ["ticker", "trade_date"], "left")
 
 
@@ -54,7 +56,7 @@ def group_returns(silver: DataFrame, versions: DataFrame, by: str = "subsector")
     """
     valid = in_force_by_day(versions.select("ticker", "valid_from", "valid_to", "ticker_sk", by), silver.select("trade_date"),
                             "ticker", ["valid_from", "ticker_sk"])
-    rows = silver.select(F.col("symbol").alias("ticker"), "trade_date", "log_return").join(valid.select("ticker", "trade_date", by), ["ticker", "trade_date"])
+    rows = silver.select(F.col("symbol").alias("ticker"), "trade_date", "log_return").join(valid.select("ticker", "trade_date", by).hint("merge"), ["ticker", "trade_date"])
     units = rounded_ratio(F.sum(F.col("log_return") * 100_000_000), F.count("log_return"), 0).cast("decimal(18,0)")
     return rows.groupBy("trade_date", by).agg(
         F.count("*").alias("members"), F.count("log_return").alias("returns"),
