@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import merge, prices
-from tidemark.plans.price_jobs import LakePaths, apply_to_silver, price_refresh_job
+from tidemark.plans.price_jobs import BY_MONTH, BY_SYMBOL, LakePaths, apply_to_silver, price_refresh_job
+from tidemark.sources import tables
 from tidemark.sources.tables import read_table
 
 NAN = float("nan")
@@ -196,3 +197,23 @@ def test_silver_is_not_read_again_for_gold(spark, tmp_path):
     assert rows.inputFiles() == [] and rows.count() == 6
     later = apply_to_silver(spark, snapshots(spark, [snap(2, "XOM", "2025-06-20", [bar("2025-06-18", 107.0)])]), paths)
     assert [(r.trade_date.day, float(r.v.close), r.log_return) for r in later.collect()] == [(18, 107.0, Decimal("0.01904819"))]
+
+
+def test_silver_of_the_price_job_has_no_folder_for_each_symbol(spark, tmp_path):
+    symbols = [f"S{i}" for i in range(30)]
+    apply_to_silver(spark, snapshots(spark, [snap(i, s, "2025-06-19", WORKED) for i, s in enumerate(symbols)]), LakePaths(str(tmp_path)))
+    assert len(list(tmp_path.glob("silver/data/*/year=2025/month=6/part-*.parquet"))) == 1
+    assert len(list(tmp_path.glob("silver/data/**/part-*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("layout", [BY_MONTH, BY_SYMBOL])
+def test_stored_silver_keeps_its_layout_and_other_symbols(spark, tmp_path, layout):
+    paths = LakePaths(str(tmp_path))
+    apply_to_silver(spark, snapshots(spark, [snap(1, "XOM", "2025-06-19", WORKED), snap(2, "CVX", "2025-06-19", WORKED)]), paths, layout=layout)
+    apply_to_silver(spark, snapshots(spark, [snap(3, "XOM", "2025-06-20", [bar("2025-06-18", 107.0)])]), paths)
+    rows = tables.read_table(spark, paths.silver).select("symbol", "trade_date", "v.close").collect()
+    assert tables.current_version(spark, paths.silver).columns == layout
+    assert len(rows) == 12 and len({(r.symbol, r.trade_date) for r in rows}) == 12
+    assert [float(r.close) for r in rows if r.symbol == "XOM" and r.trade_date.day == 18] == [107.0]
+    with pytest.raises(ValueError, match="partitioned by"):
+        tables.write_partitions(tables.read_table(spark, paths.silver), paths.silver, ["symbol"])
