@@ -227,3 +227,12 @@ def test_provider_responses_reach_the_oil_fact(spark, tmp_path):
     fact, report = oil.oil_response_job(spark, responses, str(tmp_path / "oil"), product="EPCBRENT")
     assert [(r.date_sk, float(r.price)) for r in fact.orderBy("date_sk").collect()] == [(20250612, 69.5), (20250613, 75.9)]
     assert report["inserted"] == 2
+
+
+def test_documents_just_grouped_by_their_key_are_written_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    docs = spark.range(80).selectExpr("concat('s', id % 40) s", "id v").groupBy("s").agg(F.sum("v").alias("v"))
+    tables.write_documents(docs, path, ["s"])
+    assert len({x.name.split("-")[1] for x in (tmp_path / "docs").glob("s=*/part-*.json")}) > 1
+    tables.write_documents(docs.where("s = 's1'").withColumn("v", F.lit(-1)), path, ["s"])
+    assert sorted(r.v for r in spark.read.json(path).collect()) == sorted([-1] + [2 * k + 40 for k in range(40) if k != 1])
