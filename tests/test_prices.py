@@ -217,3 +217,9 @@ def test_stored_silver_keeps_its_layout_and_other_symbols(spark, tmp_path, layou
     assert [float(r.close) for r in rows if r.symbol == "XOM" and r.trade_date.day == 18] == [107.0]
     with pytest.raises(ValueError, match="partitioned by"):
         tables.write_partitions(tables.read_table(spark, paths.silver), paths.silver, ["symbol"])
+
+
+def test_bars_are_unpacked_by_many_tasks(spark):
+    df = snapshots(spark, [snap(i, "XOM", "2025-06-19", WORKED) for i in range(40)])
+    tasks = prices.landed_states(df).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in tasks) == 240
