@@ -46,3 +46,12 @@ def test_price_stream_equals_batch(spark, sf0001, tmp_path):
     cols = ["price_sk", "ticker_sk", "trade_date", "close", "adj_close", "volume", "log_return"]
     assert sorted(spark_rows(fact.select(*cols))) == sorted(spark_rows(batch.select(*cols)))
     assert fact.where(F.col("price_sk").isNull()).count() == 0
+
+
+def test_price_batches_run_adaptively(spark, sf0001, tmp_path, monkeypatch):
+    lk = inputs.lake(spark, sf0001)
+    src = stage(lk.price_snapshots, ["ingest_date"], 2, str(tmp_path / "landing"))
+    seen = []
+    monkeypatch.setattr(price_stream, "apply_price_batch", lambda _, batch, *rest: seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+    price_stream.price_stream_refresh(spark, src, lk.instruments, str(tmp_path / "lake"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert seen == ["true", "true"]
