@@ -223,3 +223,12 @@ def test_bars_are_unpacked_by_many_tasks(spark):
     df = snapshots(spark, [snap(i, "XOM", "2025-06-19", WORKED) for i in range(40)])
     tasks = prices.landed_states(df).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in tasks) == 240
+
+
+def test_states_reduced_as_landed_equal_typed_bars_reduced(spark):
+    twice = [bar("2025-06-17", 104.0), bar("2025-06-18", NAN), bar("2025-06-18", 107.1234565), bar("2025-06-19", -1.0), bar("2025-06-20", 9.0, volume=NAN)]
+    df = snapshots(spark, [snap(1, "XOM", "2025-06-19", WORKED), snap(2, "XOM", "2025-06-20", twice), snap(3, "XOM", "2025-06-20", [bar("2025-06-17", 1.5)]),
+                           snap(4, "CVX", "2025-06-20", [])])
+    # One bar of a date for each snapshot, the greatest, as the merge of typed bars leaves a tie open.
+    typed = prices.reduce_states(prices.bar_states(prices.snapshot_returns(df).where("not isnull(adj_close) or trade_date <> '2025-06-18'")))
+    assert sorted(map(str, prices.latest_states(df).collect())) == sorted(map(str, typed.collect()))
