@@ -52,6 +52,14 @@ def test_days_of_versions_are_not_broadcast(spark):
         assert "BroadcastHashJoin [ticker#" not in frame._jdf.queryExecution().toString()
 
 
+def test_versions_are_dealt_out_before_they_get_their_days(spark):
+    versions = spark.createDataFrame([(f"T{i}", None, None, i, "s") for i in range(40)], VERSION).coalesce(1)
+    days = spark.createDataFrame([(dt.date(2025, 1, 1) + dt.timedelta(days=i),) for i in range(3)], "trade_date date")
+    frame = history.in_force_by_day(versions, days, "ticker", ["valid_from", "ticker_sk"])
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert frame.count() == 120 and "REPARTITION_BY_NUM" in plan.split("Generate explode", 1)[1]
+
+
 def test_long_series_equals_a_loop(spark):
     chance = random.Random(8)
     rows = [(s, dt.date(1990, 1, 1) + dt.timedelta(days=i), None if chance.random() < 0.1 else Decimal(chance.randrange(-5, 6)).scaleb(-2))

@@ -29,7 +29,10 @@ def in_force_by_day(versions: DataFrame, days: DataFrame, key: str, order: list[
         at = F.date_from_unix_date(number).cast("timestamp")
         return (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
 
-    spread = versions.withColumn(day, F.explode(F.filter(F.lit(numbers), in_force))).withColumn(day, F.date_from_unix_date(day))
+    # Versions are few and small before each gets its days.  The number of tasks is given, as Spark would
+    # otherwise join them by that small size, and one task would hold millions of days.
+    tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = versions.repartition(tasks, key, *order).withColumn(day, F.explode(F.filter(F.lit(numbers), in_force))).withColumn(day, F.date_from_unix_date(day))
     rest = [c for c in versions.columns if c not in (key, *order)]
     best = spread.groupBy(key, day).agg(F.max(F.struct(*order, *rest)).alias("_version"))
     return best.select(key, day, "_version.*").select(*versions.columns, day)
