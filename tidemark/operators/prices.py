@@ -17,6 +17,9 @@ Design notes
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.columns import ISO_DATE, date_key, log_ratio, nan_to_null, to_price, to_return
@@ -313,20 +316,23 @@ def snapshot_replacements(snapshots: DataFrame) -> DataFrame:
         (F.col("landings") - F.col("kept_group.n")).cast("bigint").alias("differing"))
 
 
-def _too_large(bar: Column) -> Column:
-    """The names of a landed bar's numbers that their silver columns cannot hold, infinities included."""
-    def names(c: str) -> Column:
-        value = bar[c]
-        outside = (value >= 2.0 ** 63) | (value < -2.0 ** 63) if c == "volume" else F.abs(value) >= 1e12
-        return F.when(~F.isnan(value) & outside, F.lit(c))
+def _outside(bar: Column, c: str) -> Column:
+    """Whether a landed bar's number is one that its silver column cannot hold, infinities included."""
+    value = bar[c]
+    outside = (value >= 2.0 ** 63) | (value < -2.0 ** 63) if c == "volume" else F.abs(value) >= 1e12
+    return ~F.isnan(value) & outside
 
-    return F.array_compact(F.array(*[names(c) for c in sorted(BAR_VALUES)]))
+
+def _too_large(bar: Column) -> Column:
+    """The names of a landed bar's numbers that their silver columns cannot hold."""
+    return F.array_compact(F.array(*[F.when(_outside(bar, c), F.lit(c)) for c in sorted(BAR_VALUES)]))
 
 
 def overflowing_bars(snapshots: DataFrame) -> DataFrame:
     """Per symbol, landed bars with a number too large for its column, which silver stores as NULL."""
+    # Bars are counted without naming the columns, as nearly all of them fit.
     rows = F.coalesce("rows", F.array().cast(snapshots.schema["rows"].dataType))
-    found = F.size(F.filter(rows, lambda bar: F.size(_too_large(bar)) > 0))
+    found = F.size(F.filter(rows, lambda bar: reduce(or_, [_outside(bar, c) for c in BAR_VALUES])))
     return snapshots.groupBy("symbol").agg(F.sum(found).alias("overflowing_bars"))
 
 
